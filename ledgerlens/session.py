@@ -71,3 +71,33 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (pandas UDFs and
+    grouped-map functions) by zipping it into the shared folder and adding
+    the archive with ``addPyFile``. Done once per application."""
+    import hashlib
+    import pathlib
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = pathlib.Path(__file__).resolve().parent
+    files = sorted(p for p in root.rglob("*.py"))
+    digest = hashlib.sha1(b"".join(p.read_bytes() for p in files)).hexdigest()[:12]
+    target_dir = shared_dir(spark).replace("file:", "")
+    os.makedirs(target_dir, exist_ok=True)
+    archive = os.path.join(target_dir, f"ledgerlens-{digest}.zip")
+    if not os.path.exists(archive):
+        tmp = f"{archive}.{uuid.uuid4().hex}.part"
+        with zipfile.ZipFile(tmp, "w") as z:
+            for p in files:
+                z.write(p, str(pathlib.Path("ledgerlens") / p.relative_to(root)))
+        os.replace(tmp, archive)
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
