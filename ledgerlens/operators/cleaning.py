@@ -37,9 +37,10 @@ ARRIVAL_ORDER = ["loaded_at", "source_file", "source_line"]
 
 def code_rules(df: DataFrame, codes=STANDARD_CODES) -> list[tuple[str, Column]]:
     """(name, predicate) per code filter whose column exists. Comparison is
-    exact; a NULL code fails."""
-    return [(c, F.coalesce(F.col(c) == F.lit(v), F.lit(False)))
-            for c, v in codes if c in df.columns]
+    exact; a NULL code gives a NULL predicate, which fails a filter and is
+    not counted, and plain comparisons reach the Parquet reader as pushed
+    filters."""
+    return [(c, F.col(c) == F.lit(v)) for c, v in codes if c in df.columns]
 
 
 def validity_rule(df: DataFrame) -> list[tuple[str, Column]]:
@@ -47,8 +48,8 @@ def validity_rule(df: DataFrame) -> list[tuple[str, Column]]:
     negative income is kept. Skipped if either column is absent."""
     if "at" not in df.columns or "niadj" not in df.columns:
         return []
-    ok = (F.coalesce((F.col("at") > 0) & ~F.isnan("at"), F.lit(False))
-          & ~is_missing("niadj"))
+    ok = ((F.col("at") > 0) & ~F.isnan("at")
+          & F.col("niadj").isNotNull() & ~F.isnan("niadj"))
     return [("valid_financials", ok)]
 
 
@@ -98,10 +99,17 @@ def parse_clean_types(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-def clean(raw: DataFrame, codes=STANDARD_CODES) -> DataFrame:
+def clean(raw: DataFrame, codes=STANDARD_CODES, keep: list[str] | None = None) -> DataFrame:
     """Raw filings to the clean panel: standard formats, valid assets and
-    income, latest row per firm-year, repaired prices and dates."""
+    income, latest row per firm-year, repaired prices and dates.
+
+    ``keep`` limits the carried columns (beyond the key and the ordering
+    columns) so that a caller needing a few items reads only those.
+    """
     filtered = filter_standard(raw, codes)
+    if keep is not None:
+        carried = KEY + ["datadate"] + ARRIVAL_ORDER + [c for c in keep if c in raw.columns]
+        filtered = filtered.select(*[c for c in raw.columns if c in set(carried)])
     with_date = filtered
     if "datadate" in raw.columns and isinstance(raw.schema["datadate"].dataType, T.StringType):
         with_date = filtered.withColumn("datadate", lenient_date("datadate"))

@@ -50,17 +50,38 @@ def next_is_next_year(entity: str = ENTITY, period: str = PERIOD) -> Column:
                       & (F.lead(period).over(w) == F.col(period) + 1), F.lit(False))
 
 
-def prev_accessor(entity: str = ENTITY, period: str = PERIOD) -> Callable[[str], Column]:
-    """c -> value of column c in the firm's row for year t-1 (else NULL)."""
+def add_neighbours(df: DataFrame, prev_cols: list[str], next_cols: list[str] | None = None,
+                   entity: str = ENTITY, period: str = PERIOD) -> DataFrame:
+    """Add ``_has_prev`` / ``_prev_<c>`` (the firm's row for year t-1) and
+    ``_has_next`` / ``_next_<c>`` (year t+1), each lag or lead computed once
+    over the shared firm window."""
     w = firm_window(entity, period)
-    ok = previous_is_last_year(entity, period)
-    return lambda c: F.when(ok, F.lag(c).over(w))
+    next_cols = next_cols or []
+    add = [previous_is_last_year(entity, period).alias("_has_prev")]
+    add += [F.lag(c).over(w).alias(f"_prev_{c}") for c in prev_cols]
+    if next_cols:
+        add.append(next_is_next_year(entity, period).alias("_has_next"))
+        add += [F.lead(c).over(w).alias(f"_next_{c}") for c in next_cols]
+    return df.select("*", *add)
 
 
-def next_accessor(entity: str = ENTITY, period: str = PERIOD) -> Callable[[str], Column]:
-    w = firm_window(entity, period)
-    ok = next_is_next_year(entity, period)
-    return lambda c: F.when(ok, F.lead(c).over(w))
+def prev_accessor(cols) -> Callable[[str], Column]:
+    """c -> value of c in the firm's row for year t-1 (else NULL); reads the
+    columns added by ``add_neighbours``."""
+    have = set(cols)
+    return lambda c: (F.when(F.col("_has_prev"), F.col(f"_prev_{c}")) if c in have
+                      else F.lit(None).cast("double"))
+
+
+def next_accessor(cols) -> Callable[[str], Column]:
+    have = set(cols)
+    return lambda c: (F.when(F.col("_has_next"), F.col(f"_next_{c}")) if c in have
+                      else F.lit(None).cast("double"))
+
+
+def drop_neighbours(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith(("_prev_", "_next_"))
+                     or c in ("_has_prev", "_has_next")])
 
 
 def raw_previous_row_lags(panel: DataFrame, items=LAG_ITEMS, entity: str = ENTITY,
@@ -83,11 +104,12 @@ def two_year_average(x: str, prev: Callable[[str], Column]) -> Column:
 
 def two_year_averages(panel: DataFrame, items=AVERAGE_ITEMS, entity: str = ENTITY,
                       period: str = PERIOD) -> DataFrame:
-    prev = prev_accessor(entity, period)
     present = [c for c in items if c in panel.columns]
-    return panel.select(entity, period,
-                        *[finite_or_null(two_year_average(c, prev)).alias(f"avg_{c}")
-                          for c in present])
+    wide = add_neighbours(panel.select(entity, period, *present), present, None, entity, period)
+    prev = prev_accessor(present)
+    return wide.select(entity, period,
+                       *[finite_or_null(two_year_average(c, prev)).alias(f"avg_{c}")
+                         for c in present])
 
 
 def roa_expr(c: Callable[[str], Column] = F.col) -> Column:
@@ -95,17 +117,19 @@ def roa_expr(c: Callable[[str], Column] = F.col) -> Column:
 
 
 def label_next_increase(panel: DataFrame, metric: Callable[[Callable[[str], Column]], Column] = roa_expr,
-                        entity: str = ENTITY, period: str = PERIOD,
-                        label: str = "target") -> DataFrame:
+                        entity: str = ENTITY, period: str = PERIOD, label: str = "target",
+                        inputs: tuple[str, ...] = ("niadj", "at")) -> DataFrame:
     """Keep rows whose firm has a row for year t+1 and label them 1 when the
     metric strictly rises, else 0 (ties and undefined values give 0)."""
-    nxt = next_accessor(entity, period)
-    ok = next_is_next_year(entity, period)
+    present = [c for c in inputs if c in panel.columns]
+    wide = panel if "_has_next" in panel.columns else add_neighbours(
+        panel, [], present, entity, period)
+    nxt = next_accessor(present)
     cur = finite_or_null(metric(F.col))
     up = finite_or_null(metric(nxt))
-    return (panel.withColumn("_labelled", ok)
-            .withColumn(label, F.when(up > cur, 1).otherwise(0).cast("int"))
-            .filter("_labelled").drop("_labelled"))
+    out = (wide.filter(F.col("_has_next"))
+           .withColumn(label, F.when(up > cur, 1).otherwise(0).cast("int")))
+    return drop_neighbours(out)
 
 
 def next_roa_label(panel: DataFrame, entity: str = ENTITY, period: str = PERIOD) -> DataFrame:

@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.scalar import coalesce_zero, finite_or_null, safe_div, safe_log
-from ledgerlens.operators.panel import ENTITY, PERIOD, label_next_increase, prev_accessor
+from ledgerlens.operators.panel import (
+    ENTITY,
+    PERIOD,
+    add_neighbours,
+    drop_neighbours,
+    label_next_increase,
+    prev_accessor,
+)
 
 Accessor = Callable[[str], Column]
 
@@ -180,17 +187,26 @@ def feature_groups_table(spark) -> DataFrame:
     return spark.createDataFrame(rows, "feature_group string, feature string, position int")
 
 
-def _accessors(df: DataFrame, entity: str, period: str) -> tuple[Accessor, Accessor]:
+# Panel items whose year t-1 values feed features.
+LAGGED_INPUTS = ["at", "act", "lct", "ppent", "seq", "niadj", "dltt", "dlc"]
+
+
+def _accessors(df: DataFrame) -> tuple[Accessor, Accessor]:
+    """Current-row and previous-year accessors; absent columns read NULL.
+    The previous-year accessor reads columns added by ``with_previous``."""
     cols = set(df.columns)
-    prev = prev_accessor(entity, period)
+    prev = prev_accessor([c for c in LAGGED_INPUTS if c in cols])
 
     def c(x: str) -> Column:
         return F.col(x) if x in cols else F.lit(None).cast("double")
 
-    def p(x: str) -> Column:
-        return prev(x) if x in cols else F.lit(None).cast("double")
+    return c, prev
+
 
-    return c, p
+def with_previous(df: DataFrame, entity: str = ENTITY, period: str = PERIOD,
+                  next_cols: list[str] | None = None) -> DataFrame:
+    return add_neighbours(df, [c for c in LAGGED_INPUTS if c in df.columns], next_cols,
+                          entity, period)
 
 
 def available(df: DataFrame, features: list[Feature] = CATALOGUE) -> list[Feature]:
@@ -199,9 +215,9 @@ def available(df: DataFrame, features: list[Feature] = CATALOGUE) -> list[Featur
     return [f for f in features if all(i in cols for i in f.inputs)]
 
 
-def feature_columns(df: DataFrame, features: list[Feature] = CATALOGUE,
-                    entity: str = ENTITY, period: str = PERIOD) -> list[Column]:
-    c, p = _accessors(df, entity, period)
+def feature_columns(df: DataFrame, features: list[Feature] = CATALOGUE) -> list[Column]:
+    """Feature expressions over ``df``, which must carry ``with_previous``."""
+    c, p = _accessors(df)
     return [finite_or_null(f.build(c, p)).alias(f.name) for f in available(df, features)]
 
 
@@ -210,7 +226,8 @@ def ratio_table(panel: DataFrame, group: str | None = None, entity: str = ENTITY
     """One row per panel row: the key and the features of ``group`` (all
     groups when None)."""
     feats = [f for f in CATALOGUE if group is None or f.group == group]
-    return panel.select(entity, period, *feature_columns(panel, feats, entity, period))
+    wide = with_previous(panel, entity, period)
+    return wide.select(entity, period, *feature_columns(wide, feats))
 
 
 def build_features(panel: DataFrame, entity: str = ENTITY, period: str = PERIOD) -> DataFrame:
@@ -220,12 +237,12 @@ def build_features(panel: DataFrame, entity: str = ENTITY, period: str = PERIOD)
     Rows without a next-year row are dropped after the lags are taken. Every
     double becomes NULL where it is NaN or infinite.
     """
-    c, _ = _accessors(panel, entity, period)
     feats = available(panel)
-    with_feats = panel.select(
-        *panel.columns,
-        *feature_columns(panel, feats, entity, period),
-        debt(c).alias("total_debt"), fcf(c).alias("fcf"))
+    wide = with_previous(panel, entity, period,
+                         next_cols=[x for x in ("niadj", "at") if x in panel.columns])
+    c, _ = _accessors(wide)
+    with_feats = wide.select(*wide.columns, *feature_columns(wide, feats),
+                             debt(c).alias("total_debt"), fcf(c).alias("fcf"))
     labelled = label_next_increase(with_feats, roa, entity, period)
     ids = [x for x in ID_COLUMNS if x in panel.columns]
     names = [f.name for f in feats]

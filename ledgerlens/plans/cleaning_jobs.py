@@ -21,9 +21,10 @@ def filings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_filings(spark, table_path(data_dir, "filings"))
 
 
-def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean firm-year panel, computed lazily from the landing table."""
-    return cleaning.clean(filings(spark, data_dir))
+def clean_panel(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
+    """The clean firm-year panel, computed lazily from the landing table
+    (all columns, or the key, ordering columns and ``keep``)."""
+    return cleaning.clean(filings(spark, data_dir), keep=keep)
 
 
 def run_clean_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
@@ -70,7 +71,7 @@ def drop_reason_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def currency_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.currency_check(clean_panel(spark, data_dir))
+    return cleaning.currency_check(clean_panel(spark, data_dir, keep=["curcd"]))
 
 
 def text_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from ledgerlens.operators import panel as P
 from ledgerlens.operators import ratios as R
 from ledgerlens.plans.cleaning_jobs import CLEAN_PANEL_SQL, clean_panel
 from ledgerlens.session import new_output_dir
-from ledgerlens.sources.filings import write_panel
+from ledgerlens.sources.filings import AMOUNT_COLUMNS, write_panel
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,35 +29,35 @@ def write_features(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def liquidity_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.ratio_table(clean_panel(spark, data_dir), R.LIQUIDITY)
+    return R.ratio_table(clean_panel(spark, data_dir, keep=AMOUNT_COLUMNS), R.LIQUIDITY)
 
 
 def leverage_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.ratio_table(clean_panel(spark, data_dir), R.LEVERAGE)
+    return R.ratio_table(clean_panel(spark, data_dir, keep=AMOUNT_COLUMNS), R.LEVERAGE)
 
 
 def profitability_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.ratio_table(clean_panel(spark, data_dir), R.PROFITABILITY)
+    return R.ratio_table(clean_panel(spark, data_dir, keep=AMOUNT_COLUMNS), R.PROFITABILITY)
 
 
 def efficiency_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.ratio_table(clean_panel(spark, data_dir), R.EFFICIENCY)
+    return R.ratio_table(clean_panel(spark, data_dir, keep=AMOUNT_COLUMNS), R.EFFICIENCY)
 
 
 def dynamics_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.ratio_table(clean_panel(spark, data_dir), R.DYNAMICS)
+    return R.ratio_table(clean_panel(spark, data_dir, keep=AMOUNT_COLUMNS), R.DYNAMICS)
 
 
 def raw_previous_row_lags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.raw_previous_row_lags(clean_panel(spark, data_dir))
+    return P.raw_previous_row_lags(clean_panel(spark, data_dir, keep=P.LAG_ITEMS))
 
 
 def two_year_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.two_year_averages(clean_panel(spark, data_dir))
+    return P.two_year_averages(clean_panel(spark, data_dir, keep=P.AVERAGE_ITEMS))
 
 
 def next_roa_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.next_roa_label(clean_panel(spark, data_dir))
+    return P.next_roa_label(clean_panel(spark, data_dir, keep=["at", "niadj"]))
 
 
 def roa_improvement_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,11 +69,11 @@ def roa_improvement_share_by_year(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def label_attrition_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.label_attrition_by_year(clean_panel(spark, data_dir))
+    return P.label_attrition_by_year(clean_panel(spark, data_dir, keep=[]))
 
 
 def panel_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.panel_gap_report(clean_panel(spark, data_dir))
+    return P.panel_gap_report(clean_panel(spark, data_dir, keep=[]))
 
 
 # ---------------------------------------------------------------------------
