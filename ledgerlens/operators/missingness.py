@@ -11,6 +11,7 @@ only those small sums reach the driver.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -272,8 +273,11 @@ def nested_mechanism_report(df: DataFrame, features: list[str], size: str = SIZE
     if fit_feats:
         design = logit_design(df, fit_feats, [size, label])
         counts = _missing_counts(design)
-        small = dict(enumerate(fit_logits(design, len(fit_feats), [size])))
-        full = dict(enumerate(fit_logits(design, len(fit_feats), [size, label])))
+        # The two model families are independent job streams: run them together.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            f_small = pool.submit(fit_logits, design, len(fit_feats), [size])
+            f_full = pool.submit(fit_logits, design, len(fit_feats), [size, label])
+            small, full = dict(enumerate(f_small.result())), dict(enumerate(f_full.result()))
     rows = []
     for f in features:
         nm = int(stats[f])

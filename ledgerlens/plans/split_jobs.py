@@ -145,10 +145,32 @@ def _stats_sql(f: str) -> str:
     GROUP BY split, lo, hi"""
 
 
-PREPROCESSING_STATS_SQL = (
-    f"""{_YEARS}, tr AS (SELECT sp.split, ft.* FROM ft JOIN sp ON sp.fyear = ft.fyear
-                        WHERE sp.role = 'train')\n"""
-    + "\nUNION ALL ".join(_stats_sql(f) for f in FEATURE_NAMES))
+_TRAIN_ROWS = """tr AS (SELECT sp.split, ft.* FROM ft JOIN sp ON sp.fyear = ft.fyear
+                        WHERE sp.role = 'train')"""
+_STATS_UNION = "\nUNION ALL ".join(_stats_sql(f) for f in FEATURE_NAMES)
+
+PREPROCESSING_STATS_SQL = f"{_YEARS}, {_TRAIN_ROWS}\n{_STATS_UNION}"
+
+
+def _design_x(i: int, f: str) -> str:
+    clipped = f"CASE WHEN {f} < lo_{i} THEN lo_{i} WHEN {f} > hi_{i} THEN hi_{i} ELSE {f} END"
+    return f"(coalesce({clipped}, mu_{i}) - sm_{i}) / ss_{i}"
+
+
+_PIVOT = ", ".join(
+    f"max({col}) FILTER (WHERE feature = '{f}') AS {alias}_{i}"
+    for i, f in enumerate(FEATURE_NAMES)
+    for col, alias in (("lower", "lo"), ("upper", "hi"), ("mean", "mu"), ("scale_mean", "sm"),
+                       ("scale_std", "ss")))
+
+PREPROCESSED_DESIGN_MATRIX_SQL = f"""{_YEARS}, {_TRAIN_ROWS},
+st AS ({_STATS_UNION}),
+w AS (SELECT split, {_PIVOT} FROM st GROUP BY split),
+cov AS (SELECT sp.split, ft.* FROM ft JOIN sp ON sp.fyear = ft.fyear)
+SELECT cov.split, gvkey, fyear, target AS label,
+  [{", ".join(_design_x(i, f) for i, f in enumerate(FEATURE_NAMES))}] AS x,
+  [{", ".join(f"CAST({f} IS NULL AS TINYINT)" for f in FEATURE_NAMES)}] AS missing
+FROM cov JOIN w ON w.split = cov.split"""
 
 FEATURE_SELECTION_BY_GROUPS_SQL = f"""WITH ft AS ({FEATURE_TABLE_SQL})
 SELECT gvkey, fyear, target AS label, [{", ".join(features_of_groups())}] AS x FROM ft"""

@@ -78,14 +78,16 @@ _SHIPPED: set[str] = set()
 
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable by Python workers (pandas UDFs and
-    grouped-map functions) by zipping it into the shared folder and adding
-    the archive with ``addPyFile``. Done once per application."""
+    grouped-map functions) in a local session by zipping it into the shared
+    folder and adding the archive with ``addPyFile``. On a cluster the
+    package is deployed with the application (``--py-files`` or an installed
+    wheel), so nothing is done. Done once per application."""
     import hashlib
     import pathlib
     import zipfile
 
     app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not _is_local(spark):
         return
     root = pathlib.Path(__file__).resolve().parent
     files = sorted(p for p in root.rglob("*.py"))

@@ -68,3 +68,9 @@ def test_query_matches_reference_sql(spark, data, fn, sql, key):
     d = sf_dir(data)
     n = assert_same(fn(spark, d), sql, d, key, rel=1e-7, abs_=1e-9)
     assert n >= 0
+
+
+def test_design_matrix_matches_reference_sql(spark):
+    d = sf_dir("sf0.01")
+    assert_same(sj.preprocessed_design_matrix(spark, d), sj.PREPROCESSED_DESIGN_MATRIX_SQL, d,
+                ["split", "gvkey", "fyear"], rel=1e-7, abs_=1e-9)
