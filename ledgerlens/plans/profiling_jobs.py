@@ -19,6 +19,20 @@ NAMED_ITEMS = ["at", "niadj", "lt", "act", "lct", "che", "rect", "invt", "ppent"
                "dlc", "seq", "oancf", "capx"]
 
 
+# Identifier and metadata columns left out of the all-numeric tail summary.
+METADATA_COLUMNS = ["gvkey", "fyear", "datadate", "conm", "indfmt", "datafmt", "popsrc",
+                    "consol", "ismod", "costat", "dvpsp_f", "mkvalt", "prcc_f", "csho",
+                    "source_line"]
+
+
+def numeric_tail_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tail summary of every numeric column of the labelled table (label,
+    features, raw items, helpers) except identifiers and load metadata."""
+    ft = build_features(spark, data_dir)
+    cols = [c for c in prof.numeric_columns(ft) if c not in METADATA_COLUMNS]
+    return prof.tail_summary(ft, cols)
+
+
 def feature_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.describe(build_features(spark, data_dir), FEATURE_NAMES)
 
@@ -98,6 +112,11 @@ def _profile_sql(src: str, cols: list[str]) -> str:
         for c in cols])
 
 
+NUMERIC_TAIL_SUMMARY_SQL = f"WITH ft AS ({FEATURE_TABLE_SQL}) " + _union([
+    f"""SELECT '{c}' AS feature, count("{c}") AS n, count(*) - count("{c}") AS n_missing,
+    avg("{c}") AS mean, stddev_samp("{c}") AS std, quantile_cont("{c}", 0.99) AS p99 FROM ft"""
+    for c in _FT_INTS + _FT_DOUBLES if c not in METADATA_COLUMNS])
+
 COLUMN_STATS_SQL = f"WITH ft AS ({FEATURE_TABLE_SQL}) {_profile_sql('ft', _FT_INTS + _FT_DOUBLES)}"
 
 FEATURE_DESCRIBE_SQL = f"WITH ft AS ({FEATURE_TABLE_SQL}) " + _union([

@@ -43,6 +43,7 @@ CASES = [
     (pj.missing_share_ranking, pj.MISSING_SHARE_RANKING_SQL, ["column"]),
     (pj.labelled_profile, pj.LABELLED_PROFILE_SQL, ["column"]),
     (pj.named_variable_summary, pj.NAMED_VARIABLE_SUMMARY_SQL, ["variable"]),
+    (pj.numeric_tail_summary, pj.NUMERIC_TAIL_SUMMARY_SQL, ["feature"]),
     (ej.confusion_metrics, ej.CONFUSION_METRICS_SQL, None),
     (ej.roc_auc, ej.ROC_AUC_SQL, None),
     (ej.average_precision, ej.AVERAGE_PRECISION_SQL, None),
