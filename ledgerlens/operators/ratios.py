@@ -21,7 +21,6 @@ from ledgerlens.operators.panel import (
     ENTITY,
     PERIOD,
     add_neighbours,
-    drop_neighbours,
     label_next_increase,
     prev_accessor,
 )

@@ -8,7 +8,6 @@ run it in DuckDB and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning
 from ledgerlens.session import new_output_dir, table_path
@@ -29,14 +28,15 @@ def clean_panel(spark: SparkSession, data_dir: str, keep: list[str] | None = Non
 
 def run_clean_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """The whole cleaning job: write the clean panel partitioned by fiscal
-    year (replacing the previous one), the cleaning funnel and the duplicate
-    report. Returns the written paths."""
+    year, the cleaning funnel and the duplicate report into ``out_dir``, a
+    new folder (an existing one is never overwritten; readers switch to the
+    new panel by its path). Returns the written paths."""
     raw = filings(spark, data_dir)
     paths = {"panel": f"{out_dir}/clean_panel", "funnel": f"{out_dir}/cleaning_funnel",
              "duplicates": f"{out_dir}/duplicate_key_report"}
     write_panel(cleaning.clean(raw), paths["panel"])
-    cleaning.cleaning_funnel(raw).write.mode("overwrite").parquet(paths["funnel"])
-    cleaning.duplicate_key_rows(raw).write.mode("overwrite").parquet(paths["duplicates"])
+    cleaning.cleaning_funnel(raw).write.mode("errorifexists").parquet(paths["funnel"])
+    cleaning.duplicate_key_rows(raw).write.mode("errorifexists").parquet(paths["duplicates"])
     return paths
 
 

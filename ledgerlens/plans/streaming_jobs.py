@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.plans.cleaning_jobs import CLEAN_COLUMNS
 from ledgerlens.session import new_output_dir, table_path
 from ledgerlens.streaming.clean_panel import read_clean_panel_table, start_clean_panel_stream
-from ledgerlens.streaming.live_profile import start_live_profile
+from ledgerlens.streaming.live_profile import read_live_profile, start_live_profile
 
 
 def stream_clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,5 +24,4 @@ def live_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     q = start_live_profile(spark, table_path(data_dir, "filings"), f"{out}/profile",
                            f"{out}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/profile").select(
-        "column", "median", "mean", "std", "n_missing", "pct_missing")
+    return read_live_profile(spark, f"{out}/profile")

@@ -65,6 +65,7 @@ def read_var_labels(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_panel(df: DataFrame, path: str, period: str = "fyear") -> None:
-    """Replace the panel table at ``path``, partitioned by period so that
-    year-sliced readers (splits, folds) prune files."""
-    df.write.mode("overwrite").partitionBy(period).parquet(path)
+    """Write a panel table to the new folder ``path``, partitioned by period
+    so that year-sliced readers (splits, folds) prune files. An existing
+    folder is left alone and the write fails."""
+    df.write.mode("errorifexists").partitionBy(period).parquet(path)

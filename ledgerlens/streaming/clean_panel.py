@@ -7,13 +7,17 @@ batch job: latest date with a missing date latest, then arrival). No
 watermark is set, so a late row always competes with the stored one.
 
 Each micro-batch emits the firm-years whose best row changed; the sink
-writes them as that batch's update set, overwriting any earlier attempt of
-the same batch, so a replay after a restart neither loses nor repeats rows.
-The panel is the newest update of every firm-year.
+writes them as a new attempt folder of that batch's update set. A batch
+replayed after a restart yields the same rows (the state is restored from
+the checkpoint), so attempts of one batch agree, nothing is deleted, and an
+interrupted attempt leaves only uncommitted temporary files that readers
+skip. The panel is the newest update of every firm-year.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,8 +39,9 @@ def start_clean_panel_stream(spark: SparkSession, source: str, table: str, check
         F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_row")).select("_row.*")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{table}/updates/batch_id={batch_id}"))
+        attempt = uuid.uuid4().hex
+        (batch.write.mode("errorifexists")
+         .parquet(f"{table}/updates/batch_id={batch_id}/attempt={attempt}"))
 
     writer = (best.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))
@@ -46,7 +51,7 @@ def start_clean_panel_stream(spark: SparkSession, source: str, table: str, check
 
 def read_clean_panel_table(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
     """The current panel: the newest update of every firm-year."""
-    ups = spark.read.parquet(f"{table}/updates")
+    ups = spark.read.option("basePath", f"{table}/updates").parquet(f"{table}/updates")
     return (ups.groupBy(*KEY).agg(F.max_by(F.struct(*[F.col(c) for c in columns]),
                                            F.col("batch_id")).alias("_row"))
             .select("_row.*"))

@@ -12,7 +12,7 @@ from ledgerlens.operators import cleaning, profiling
 from ledgerlens.plans.cleaning_jobs import CLEAN_COLUMNS
 from ledgerlens.sources.filings import read_filings
 from ledgerlens.streaming.clean_panel import read_clean_panel_table, start_clean_panel_stream
-from ledgerlens.streaming.live_profile import start_live_profile
+from ledgerlens.streaming.live_profile import read_live_profile, start_live_profile
 from tests.oracle import sf_dir
 
 
@@ -73,7 +73,7 @@ def test_live_profile_agrees_with_batch_profile(spark, landing):
     out = tempfile.mkdtemp(prefix="profile-")
     q = start_live_profile(spark, folder, f"{out}/profile", f"{out}/ckpt", max_files_per_trigger=2)
     q.awaitTermination()
-    live = {r.column: r for r in spark.read.parquet(f"{out}/profile").collect()}
+    live = {r.column: r for r in read_live_profile(spark, f"{out}/profile").collect()}
     raw = read_filings(spark, src)
     from ledgerlens.functions.scalar import finite_or_null
     from ledgerlens.sources.filings import AMOUNT_COLUMNS
