@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import missingness as mz
 from ledgerlens.operators.ratios import FEATURE_NAMES
 from ledgerlens.plans.feature_jobs import FEATURE_TABLE_SQL, build_features
+from ledgerlens.session import materialize
 
 # Key ratios whose joint missingness patterns are tested.
 PATTERN_COLUMNS = ["roa", "current_ratio", "debt_to_assets", "asset_growth", "ni_growth",
@@ -27,17 +28,17 @@ def _tested(ft: DataFrame, candidates=CANDIDATES) -> list[str]:
 
 
 def missing_vs_observed_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    ft = build_features(spark, data_dir)
+    ft = materialize(build_features(spark, data_dir))
     return mz.missing_vs_observed(ft, _tested(ft))
 
 
 def welch_missingness_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    ft = build_features(spark, data_dir)
+    ft = materialize(build_features(spark, data_dir))
     return mz.welch_tests(ft, _tested(ft), [mz.SIZE, mz.LABEL])
 
 
 def mechanism_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    ft = build_features(spark, data_dir)
+    ft = materialize(build_features(spark, data_dir))
     return mz.mechanism_screen(ft, _tested(ft))
 
 
@@ -50,12 +51,12 @@ def littles_mcar_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missingness_logit(spark: SparkSession, data_dir: str) -> DataFrame:
-    ft = build_features(spark, data_dir)
+    ft = materialize(build_features(spark, data_dir))
     return mz.missingness_logit(ft, _tested(ft))
 
 
 def missing_mechanism_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    ft = build_features(spark, data_dir)
+    ft = materialize(build_features(spark, data_dir))
     return mz.nested_mechanism_report(ft, _tested(ft, REPORT_CANDIDATES))
 
 

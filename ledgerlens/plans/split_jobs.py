@@ -10,6 +10,7 @@ from ledgerlens.operators import preprocessing as pp
 from ledgerlens.operators import splits as sp
 from ledgerlens.operators.ratios import FEATURE_NAMES, GROUPS, features_of_groups
 from ledgerlens.plans.feature_jobs import FEATURE_TABLE_SQL, build_features
+from ledgerlens.session import materialize
 
 
 def split_plan(ft: DataFrame) -> sp.SplitPlan:
@@ -48,7 +49,7 @@ def training_rows(ft: DataFrame, plan: sp.SplitPlan, roles=("train",)) -> DataFr
 
 
 def _preprocessing_stats(spark: SparkSession, data_dir: str, approx: bool) -> DataFrame:
-    ft = build_features(spark, data_dir)
+    ft = materialize(build_features(spark, data_dir))
     tr = training_rows(ft, split_plan(ft))
     return pp.fit_stats(tr, FEATURE_NAMES, approx=approx)
 
@@ -64,7 +65,7 @@ def approx_winsor_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocessed_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each split's rows (folds: train and val years; 'final' and 'deploy':
     all years) with its own fitted preprocessing applied."""
-    ft = build_features(spark, data_dir)
+    ft = materialize(build_features(spark, data_dir))
     plan = split_plan(ft)
     stats = pp.fit_stats(training_rows(ft, plan), FEATURE_NAMES)
     covered = training_rows(ft, plan, roles=("train", "val", "test"))
