@@ -3,9 +3,10 @@
 Profiles are computed in long form: the columns are unpivoted into
 (column, value) rows and aggregated with one ``groupBy("column")``, so one
 job covers every column and the number of jobs never grows with the width
-of the table. Moments use partial aggregation. Exact percentiles keep a
-column's distinct values in its aggregation buffer; for very large tables
-use the ``approx=True`` forms, whose buffers are fixed-size sketches.
+of the table. Moments use partial aggregation. Exact percentiles select
+order statistics from range-split running counts (``running``), so no
+column's values meet in one task; the ``approx=True`` forms use fixed-size
+sketches instead and need one pass.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.operators.running import exact_quantiles
+
 # Relative rank error of approximate quantiles: 1 / APPROX_ACCURACY.
 APPROX_ACCURACY = 10000
 
@@ -32,22 +35,29 @@ def long_form(df: DataFrame, cols: list[str], ids: list[str] | None = None,
     return cast.unpivot(ids, cols, name, value)
 
 
-def _quantile(value: Column, q, approx: bool) -> Column:
-    if approx:
-        return F.percentile_approx(value, q, APPROX_ACCURACY)
-    return F.percentile(value, q)
+def _with_quantiles(stats: DataFrame, lf: DataFrame, name: str, qs: list[float],
+                    labels: list[str]) -> DataFrame:
+    """Join exact quantiles of ``lf``'s values per ``name`` onto ``stats``."""
+    qt = exact_quantiles(lf, [name], "value", qs)
+    wide = qt.groupBy(name).agg(*[F.max(F.when(F.col("qi") == i, F.col("quantile"))).alias(lab)
+                                  for i, lab in enumerate(labels)])
+    return stats.join(wide, name, "left")
 
 
 def column_profile(df: DataFrame, cols: list[str] | None = None, approx: bool = False) -> DataFrame:
     """Per column: median, mean, sample std, missing count and percent."""
     cols = numeric_columns(df) if cols is None else cols
     v = F.col("value")
-    return (long_form(df, cols).groupBy("column").agg(
-        _quantile(v, 0.5, approx).alias("median"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.count_if(v.isNull()).alias("n_missing"),
-        (100.0 * F.count_if(v.isNull()) / F.count(F.lit(1))).alias("pct_missing")))
+    lf = long_form(df, cols)
+    aggs = [F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+            F.count_if(v.isNull()).alias("n_missing"),
+            (100.0 * F.count_if(v.isNull()) / F.count(F.lit(1))).alias("pct_missing")]
+    if approx:
+        stats = lf.groupBy("column").agg(
+            F.percentile_approx(v, 0.5, APPROX_ACCURACY).alias("median"), *aggs)
+    else:
+        stats = _with_quantiles(lf.groupBy("column").agg(*aggs), lf, "column", [0.5], ["median"])
+    return stats.select("column", "median", "mean", "std", "n_missing", "pct_missing")
 
 
 def describe(df: DataFrame, cols: list[str], name: str = "feature") -> DataFrame:
@@ -62,10 +72,14 @@ def tail_summary(df: DataFrame, cols: list[str], q: float = 0.99, approx: bool =
                  name: str = "feature") -> DataFrame:
     """Non-missing count, missing count, mean, sample std and a tail quantile."""
     v = F.col("value")
-    return (long_form(df, cols, name=name).groupBy(name).agg(
-        F.count(v).alias("n"), F.count_if(v.isNull()).alias("n_missing"),
-        F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-        _quantile(v, q, approx).alias("p99")))
+    lf = long_form(df, cols, name=name)
+    aggs = [F.count(v).alias("n"), F.count_if(v.isNull()).alias("n_missing"),
+            F.avg(v).alias("mean"), F.stddev_samp(v).alias("std")]
+    if approx:
+        stats = lf.groupBy(name).agg(*aggs, F.percentile_approx(v, q, APPROX_ACCURACY).alias("p99"))
+    else:
+        stats = _with_quantiles(lf.groupBy(name).agg(*aggs), lf, name, [q], ["p99"])
+    return stats.select(name, "n", "n_missing", "mean", "std", "p99")
 
 
 # Percentiles of the detailed summary.
@@ -77,27 +91,30 @@ def detailed_summary(df: DataFrame, cols: list[str], digits: int = 3,
     """Moments, seven percentiles and bias-corrected skewness and excess
     kurtosis, rounded half-to-even."""
     v = F.col("value")
-    agg = long_form(df, cols, name=name).groupBy(name).agg(
-        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"), F.max(v).alias("max"),
-        _quantile(v, DETAIL_PERCENTILES, approx).alias("pcts"),
-        F.skewness(v).alias("g1"), F.kurtosis(v).alias("g2"),
-        F.stddev_pop(v).alias("sd_pop"))
+    labels = ["p1", "p5", "p25", "p50", "p75", "p95", "p99"]
+    lf = long_form(df, cols, name=name)
+    aggs = [F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+            F.min(v).alias("min"), F.max(v).alias("max"),
+            F.skewness(v).alias("g1"), F.kurtosis(v).alias("g2"),
+            F.stddev_pop(v).alias("sd_pop")]
+    if approx:
+        p = F.percentile_approx(v, DETAIL_PERCENTILES, APPROX_ACCURACY)
+        agg = lf.groupBy(name).agg(*aggs, *[p[i].alias(lab) for i, lab in enumerate(labels)])
+    else:
+        agg = _with_quantiles(lf.groupBy(name).agg(*aggs), lf, name, DETAIL_PERCENTILES, labels)
     n = F.col("count").cast("double")
     flat = F.col("sd_pop") == 0
     skew = (F.when(n < 3, None).when(flat, 0.0)
             .otherwise(F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2)))
     kurt = (F.when(n < 4, None).when(flat, 0.0)
             .otherwise(((n + 1) * F.col("g2") + 6) * (n - 1) / ((n - 2) * (n - 3))))
-    labels = ["p1", "p5", "p25", "p50", "p75", "p95", "p99"]
 
     def r(c: Column) -> Column:
         return F.bround(c, digits)
 
     return agg.select(
         name, "count", r(F.col("mean")).alias("mean"), r(F.col("std")).alias("std"),
-        r(F.col("min")).alias("min"),
-        *[r(F.col("pcts")[i]).alias(lab) for i, lab in enumerate(labels)],
+        r(F.col("min")).alias("min"), *[r(F.col(lab)).alias(lab) for lab in labels],
         r(F.col("max")).alias("max"), r(skew).alias("skew"), r(kurt).alias("kurt"))
 
 
@@ -134,9 +151,10 @@ def named_summary(df: DataFrame, names: list[str]) -> DataFrame:
     spark = df.sparkSession
     present = [c for c in names if c in df.columns]
     v = F.col("value")
-    stats = long_form(df, present, name="variable").groupBy("variable").agg(
+    lf = long_form(df, present, name="variable")
+    stats = _with_quantiles(lf.groupBy("variable").agg(
         F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-        F.percentile(v, 0.5).alias("median"), F.count_if(v.isNull()).alias("n_missing"))
+        F.count_if(v.isNull()).alias("n_missing")), lf, "variable", [0.5], ["median"])
     wanted = spark.createDataFrame([(c,) for c in names], "variable string")
     return wanted.join(stats, "variable", "left").select(
         "variable", "n", "mean", "std", "median", "n_missing")

@@ -8,7 +8,7 @@ from ledgerlens.operators import profiling as prof
 from ledgerlens.operators.ratios import FEATURE_NAMES
 from ledgerlens.plans.cleaning_jobs import CLEAN_PANEL_SQL, clean_panel
 from ledgerlens.plans.feature_jobs import FEATURE_TABLE_SQL, build_features
-from ledgerlens.session import table_path
+from ledgerlens.session import materialize, table_path
 from ledgerlens.sources.filings import read_var_labels
 
 # Features summarised by the tail summary: all but the unscaled accrual level.
@@ -28,7 +28,7 @@ METADATA_COLUMNS = ["gvkey", "fyear", "datadate", "conm", "indfmt", "datafmt", "
 def numeric_tail_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tail summary of every numeric column of the labelled table (label,
     features, raw items, helpers) except identifiers and load metadata."""
-    ft = build_features(spark, data_dir)
+    ft = materialize(build_features(spark, data_dir))
     cols = [c for c in prof.numeric_columns(ft) if c not in METADATA_COLUMNS]
     return prof.tail_summary(ft, cols)
 
@@ -38,7 +38,7 @@ def feature_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.column_profile(build_features(spark, data_dir))
+    return prof.column_profile(materialize(build_features(spark, data_dir)))
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tail_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.tail_summary(build_features(spark, data_dir), TAIL_FEATURES)
+    return prof.tail_summary(materialize(build_features(spark, data_dir)), TAIL_FEATURES)
 
 
 def approx_tail_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def approx_tail_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detailed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.detailed_summary(build_features(spark, data_dir), FEATURE_NAMES)
+    return prof.detailed_summary(materialize(build_features(spark, data_dir)), FEATURE_NAMES)
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,13 +71,14 @@ def missing_share_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_var_labels(spark, table_path(data_dir, "var_labels"))
-    profile = prof.column_profile(clean_panel(spark, data_dir))
+    profile = prof.column_profile(materialize(clean_panel(spark, data_dir)))
     return prof.attach_labels(profile, labels).select(
         "column", "label", "median", "mean", "std", "n_missing", "pct_missing")
 
 
 def named_variable_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.named_summary(clean_panel(spark, data_dir), NAMED_ITEMS)
+    return prof.named_summary(materialize(clean_panel(spark, data_dir, keep=NAMED_ITEMS)),
+                              NAMED_ITEMS)
 
 
 # ---------------------------------------------------------------------------
