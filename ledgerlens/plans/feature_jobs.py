@@ -28,6 +28,17 @@ def write_features(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return out
 
 
+def feature_table_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled feature table written once to a new folder under the
+    shared folder, one sub-folder per fiscal year, and read back with its own
+    column order and types. Readers that slice by year (hold-out, folds)
+    then read only the files of the years they keep."""
+    ft = build_features(spark, data_dir)
+    out = new_output_dir(spark, "features")
+    write_panel(ft, out)
+    return spark.read.schema(ft.schema).parquet(out).select(*ft.columns)
+
+
 def liquidity_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.ratio_table(clean_panel(spark, data_dir, keep=AMOUNT_COLUMNS), R.LIQUIDITY)
 

@@ -34,6 +34,7 @@ CASES = [
     (fj.label_attrition_by_year, fj.LABEL_ATTRITION_BY_YEAR_SQL, ["fyear"]),
     (fj.panel_gap_report, fj.PANEL_GAP_REPORT_SQL, ["gvkey"]),
     (fj.build_features, fj.FEATURE_TABLE_SQL, GK),
+    (fj.feature_table_by_year, fj.FEATURE_TABLE_SQL, GK),
     (pj.feature_describe, pj.FEATURE_DESCRIBE_SQL, ["feature"]),
     (pj.column_stats, pj.COLUMN_STATS_SQL, ["column"]),
     (pj.tail_summary, pj.TAIL_SUMMARY_SQL, ["feature"]),
