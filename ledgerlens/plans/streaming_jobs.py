@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans.cleaning_jobs import CLEAN_COLUMNS
 from ledgerlens.session import new_output_dir, table_path
-from ledgerlens.streaming.clean_panel import read_clean_panel_table, start_clean_panel_stream
+from ledgerlens.streaming.clean_panel import (compact_clean_panel, read_clean_panel_table,
+                                              start_clean_panel_stream)
 from ledgerlens.streaming.live_profile import read_live_profile, start_live_profile
 
 
@@ -19,6 +20,19 @@ def stream_clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_clean_panel_table(spark, f"{out}/panel", CLEAN_COLUMNS)
 
 
+def compacted_stream_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming clean panel with its update sets compacted into one
+    snapshot table: the landing table is streamed one file per trigger,
+    compacted, and the panel is read back from the snapshot."""
+    out = new_output_dir(spark, "stream-compact")
+    panel = f"{out}/panel"
+    q = start_clean_panel_stream(spark, table_path(data_dir, "filings"), panel,
+                                 f"{out}/checkpoint", max_files_per_trigger=1)
+    q.awaitTermination()
+    compact_clean_panel(spark, panel, CLEAN_COLUMNS)
+    return read_clean_panel_table(spark, panel, CLEAN_COLUMNS)
+
+
 def live_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_output_dir(spark, "stream-profile")
     q = start_live_profile(spark, table_path(data_dir, "filings"), f"{out}/profile",
