@@ -22,6 +22,9 @@ from ledgerlens.sources.filings import AMOUNT_COLUMNS, FILING_COLUMNS
 # Tokens that mean "no value" in the exports.
 NULL_TOKENS = ["", "NA", "N/A"]
 
+# Most files whose header rows are broadcast to every task.
+HEADER_BROADCAST_FILES = 100_000
+
 _INT = {"fyear", "ismod"}
 _DOUBLE = set(AMOUNT_COLUMNS)
 
@@ -67,6 +70,12 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.size(names).alias("n_fields"),
         *[F.array_position(names, F.lit(c)).cast("int").alias(f"_pos_{c}")
           for c in FILING_COLUMNS])
+    # Header rows are one per file (about 1 KB each). Up to a bounded file
+    # count they are broadcast, so a file holding most of the lines is not
+    # shuffled into one task; beyond it the join shuffles on the file name
+    # and adaptive execution splits a dominant file's partition.
+    if headers.count() <= HEADER_BROADCAST_FILES:
+        headers = F.broadcast(headers)
     body = (tok.filter(F.col("line_no") > 1).join(headers, "source_file", "inner")
             .filter(F.trim(F.col("line")) != "")
             .filter(F.lower(F.trim(F.col("line"))) != F.col("header_line")))
