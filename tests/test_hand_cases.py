@@ -100,6 +100,31 @@ def test_scores(spark):
     assert best["accuracy"].value == pytest.approx(4 / 6)
 
 
+def _brute_auc_ap(rows):
+    pos = [p for p, y in rows if y == 1]
+    neg = [p for p, y in rows if y != 1]
+    pairs = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg)
+    ap = 0.0
+    for s in sorted({p for p, _ in rows}, reverse=True):
+        at = [y for p, y in rows if p == s]
+        above = [y for p, y in rows if p >= s]
+        ap += at.count(1) / len(pos) * above.count(1) / len(above)
+    return pairs / (len(pos) * len(neg)), ap
+
+
+def test_grouped_scores_match_pair_counting(spark):
+    import random
+    rnd = random.Random(11)
+    data = {g: [(round(rnd.random(), 1), rnd.randint(0, 1)) for _ in range(n)]
+            for g, n in [("a", 40), ("b", 7), ("c", 120)]}
+    df = spark.createDataFrame([(g, p, y) for g, rows in data.items() for p, y in rows],
+                               "g string, p double, label int")
+    got = {r.g: r for r in evaluation.auc_ap(df, groups=["g"]).collect()}
+    for g, rows in data.items():
+        auc, ap = _brute_auc_ap(rows)
+        assert got[g].auc == pytest.approx(auc) and got[g].ap == pytest.approx(ap), g
+
+
 def test_empty_scores(spark):
     df = spark.createDataFrame([], "p double, label int")
     c = evaluation.confusion_metrics(df, 0.5).first()
