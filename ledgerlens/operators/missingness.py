@@ -104,8 +104,10 @@ def littles_test(df: DataFrame, cols: list[str], alpha: float = 0.05,
     pats = missingness_patterns(df, cols).filter(F.col("pattern") != "1" * k)
     glob = df.agg(F.array(*[F.avg(F.col(c).cast("double")) for c in cols]).alias("gm"),
                   F.array(*[F.var_samp(F.col(c).cast("double")) for c in cols]).alias("gv"))
+    # The global row is one aggregate row: broadcast it to the pattern rows
+    # instead of shuffling them onto the constant key.
     one = F.lit(1).alias("_one")
-    j = pats.select("*", one).join(glob.select("*", one), "_one")
+    j = pats.select("*", one).join(F.broadcast(glob.select("*", one)), "_one")
     terms = j.select("n_rows", F.posexplode("means").alias("i", "m"), "gm", "gv")
     var = F.col("gv")[F.col("i")]
     var = F.when(var.isNull() | (var == 0), F.lit(min_var)).otherwise(var)
