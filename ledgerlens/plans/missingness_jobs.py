@@ -42,6 +42,21 @@ def mechanism_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return mz.mechanism_screen(ft, _tested(ft))
 
 
+# Key ratios screened by name, whatever their missing share (the size
+# anchor itself is left out).
+NAMED_SCREEN_FEATURES = [c for c in PATTERN_COLUMNS if c != mz.SIZE]
+
+
+def mechanism_screen_named(spark: SparkSession, data_dir: str,
+                           features: list[str] | None = None) -> DataFrame:
+    """Size-based mechanism screen over a chosen feature list with no
+    minimum-missing guard: each named feature gets a verdict whenever the
+    Welch test is defined, and "n/a" only when it is not (for example a
+    feature with no NULLs)."""
+    ft = materialize(build_features(spark, data_dir))
+    return mz.mechanism_screen(ft, list(features or NAMED_SCREEN_FEATURES), min_missing=0)
+
+
 def missingness_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return mz.missingness_patterns(build_features(spark, data_dir), PATTERN_COLUMNS)
 

@@ -91,3 +91,23 @@ def test_tails():
     assert t_two_sided(2.0, 10) == pytest.approx(0.0733880347707, rel=1e-9)
     assert chi2_sf(3.84145882, 1) == pytest.approx(0.05, rel=1e-6)
     assert chi2_sf(10.0, 7) == pytest.approx(0.1885734675, rel=1e-8)
+
+
+def test_screen_without_missing_guard(spark):
+    rng = np.random.RandomState(11)
+    n = 2000
+    size = rng.normal(5, 2, n)
+    # Made-up feature "c": NULL only on the 10 largest firms, too few rows for
+    # the default minimum-missing guard.
+    largest = set(np.argsort(size)[-10:])
+    rows = [(float(s), 0 if i % 2 else 1, None if i in largest else float(rng.normal()))
+            for i, s in enumerate(size)]
+    df = spark.createDataFrame(rows, "log_assets double, target int, c double")
+    guarded = missingness.mechanism_screen(df, ["c"]).collect()[0]
+    assert guarded.n_missing == 10 and guarded.verdict == "n/a"
+    open_ = missingness.mechanism_screen(df, ["c"], min_missing=0).collect()[0]
+    assert open_.verdict == "MAR" and open_.direction == "large firms"
+    obs = np.array([s for i, s in enumerate(size) if i not in largest])
+    mis = np.array([s for i, s in enumerate(size) if i in largest])
+    assert open_.size_mean_obs == pytest.approx(obs.mean(), rel=1e-9)
+    assert open_.size_mean_miss == pytest.approx(mis.mean(), rel=1e-9)
