@@ -64,11 +64,17 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and cut its lineage,
-    for jobs that read the same intermediate table in several passes."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "table", partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back,
+    for jobs that read the same intermediate table in several passes. Later
+    passes read only the columns they use (and, with ``partition_by``, only
+    the folders they need), and a lost executor costs no recomputation."""
+    path = new_output_dir(df.sparkSession, name)
+    writer = df.write
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
