@@ -1,7 +1,7 @@
 """Web archives packed in ZIP files: write them, and read records in place.
 
-A package holds one stored (uncompressed) WARC member and an index of its
-records. The reader looks up the end of the file, follows the ZIP64 directory if
+A package holds one stored WARC member, whose records are compressed one by
+one, and an index of their lengths. The reader looks up the end of the file, follows the ZIP64 directory if
 there is one, finds where the stored members begin, and then reads only the
 bytes of the records it wants. Nothing is unpacked.
 
@@ -15,6 +15,7 @@ id of a payload are all stored in full; an empty table gives an empty result.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import struct
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.session import materialize, new_output_dir, ship_library
 
-ARCHIVE, INDEX = "archive/pages.warc", "indexes/pages.idx"
+ARCHIVE, INDEX = "archive/pages.warc.gz", "indexes/pages.idx"
 PACKAGE_BYTES = 256 << 20
 RANGE_BYTES = 8 << 20
 DATE = "2000-01-01T00:00:00Z"
@@ -121,6 +122,7 @@ class _Package:
         self.size = 0
 
     def add(self, record: bytes) -> None:
+        record = gzip.compress(record, 1, mtime=0)
         self.file.write(record)
         self.lengths.append(len(record))
         self.size += len(record)
@@ -186,7 +188,7 @@ def read_packages(packages: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
                 rows = []
                 with store.open_input_file(path) as f:
                     for n in map(int, lengths):
-                        rows.append(_summary(f.read_at(n, int(at))))
+                        rows.append(_summary(gzip.decompress(f.read_at(n, int(at)))))
                         at += n
                 yield pd.DataFrame(rows, columns=["page_id", "url", "payload_bytes", "payload_digest",
                                                   "record_type", "refers_to"]).astype(
