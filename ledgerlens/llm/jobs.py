@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (byte_pairs, fingerprints, mixing, page_text, quality_model, quality_rules, secrets,
-                            simhash, web_archive)
+from ledgerlens.llm import (byte_pairs, fingerprints, mixing, page_text, quality_model, quality_rules, repeats,
+                            secrets, simhash, web_archive)
 from ledgerlens.session import table_path
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -60,6 +60,11 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return byte_pairs.encode_texts(_documents(spark, data_dir), vocabulary_path())
 
 
+def repeated_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without byte strings that occur again."""
+    return repeats.remove_repeats(_documents(spark, data_dir))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learnt quality score of every document."""
     return quality_model.score_quality(
