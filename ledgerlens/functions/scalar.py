@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A date written year-month-day with one- or two-digit month and day.
+_NUMBER = r"(?i)^\s*[+-]?([0-9]+\.?[0-9]*(e[+-]?[0-9]+)?|\.[0-9]+(e[+-]?[0-9]+)?|nan|inf(inity)?)\s*$"
 _YMD = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 
@@ -58,8 +59,15 @@ def lenient_date(x: str | Column) -> Column:
     return F.when(x.rlike(_YMD), F.try_to_date(x, "yyyy-M-d"))
 
 
+def number(x: str | Column) -> Column:
+    """Text to double if it is a decimal number, NaN or an infinity; anything
+    else becomes NULL, also forms a plain cast accepts, such as ``12d``."""
+    x = col(x)
+    return F.when(x.rlike(_NUMBER), x.try_cast("double"))
+
+
 def decimal_comma_double(x: str | Column) -> Column:
     """Price text to double: every comma becomes a point, unparseable text
     becomes NULL, NaN becomes NULL."""
-    parsed = F.replace(col(x), F.lit(","), F.lit(".")).try_cast("double")
+    parsed = number(F.replace(col(x), F.lit(","), F.lit(".")))
     return nan_to_null(parsed)

@@ -140,17 +140,17 @@ def logit_design(df: DataFrame, features: list[str], predictors: list[str]) -> D
     return long.checkpoint(eager=True)
 
 
-def fit_logits(design: DataFrame, n_keys: int, predictors: list[str], max_iter: int = 60,
-               tol: float = 1e-10) -> list[dict]:
+def fit_logits(design: DataFrame, n_keys: int, predictors: list[str], max_iter: int = 40,
+               tol: float = 1e-8) -> list[dict]:
     """Maximum-likelihood logistic fits y ~ 1 + predictors, one per feature
-    index, by batched Newton steps. Returns per key: beta, se, ll, status."""
+    index, by batched Newton steps. Returns per key: beta, se, ll, status, which
+    is "failed" when no finite optimum is reached."""
     spark = design.sparkSession
     d = len(predictors) + 1
     xs = [F.lit(1.0)] + [F.col(p) for p in predictors]
     beta = np.zeros((n_keys, d))
     active = np.ones(n_keys, dtype=bool)
     result: list[dict] = [{"status": "failed"} for _ in range(n_keys)]
-    prev_ll = np.full(n_keys, -np.inf)
     for _ in range(max_iter):
         if not active.any():
             break
@@ -181,14 +181,13 @@ def fit_logits(design: DataFrame, n_keys: int, predictors: list[str], max_iter:
                 active[i] = False
                 result[i] = {"status": "failed"}
                 continue
-            converged = (np.all(np.abs(step) <= 1e-8 * (1.0 + np.abs(beta[i])))
-                         or abs(cur_ll - prev_ll[i]) <= tol * (1.0 + abs(cur_ll)))
-            if converged and np.all(np.isfinite(beta[i])):
+            # With separated rows the likelihood levels off while the
+            # coefficients keep growing, so only the step size counts.
+            if np.all(np.abs(step) <= tol * (1.0 + np.abs(beta[i]))) and np.all(np.isfinite(beta[i])):
                 active[i] = False
                 se = np.sqrt(np.maximum(np.diag(cov), 0.0))
                 result[i] = {"status": "ok", "beta": beta[i].copy(), "se": se, "ll": cur_ll}
                 continue
-            prev_ll[i] = cur_ll
             beta[i] = beta[i] + step
             if not np.all(np.isfinite(beta[i])) or np.max(np.abs(beta[i])) > 1e4:
                 active[i] = False

@@ -180,12 +180,6 @@ def features_of_groups(groups: list[str] | None = None) -> list[str]:
     return out
 
 
-def feature_groups_table(spark) -> DataFrame:
-    """(feature_group, feature, position) for the catalogue."""
-    rows = [(f.group, f.name, i) for i, f in enumerate(CATALOGUE)]
-    return spark.createDataFrame(rows, "feature_group string, feature string, position int")
-
-
 # Panel items whose year t-1 values feed features.
 LAGGED_INPUTS = ["at", "act", "lct", "ppent", "seq", "niadj", "dltt", "dlc"]
 

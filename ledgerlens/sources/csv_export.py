@@ -16,15 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.session import ship_library
+from ledgerlens.functions.scalar import number
+from ledgerlens.session import materialize, ship_library
 from ledgerlens.sources.filings import AMOUNT_COLUMNS, FILING_COLUMNS
 
 # Tokens that mean "no value" in the exports.
 NULL_TOKENS = ["", "NA", "N/A"]
 
-# Most files whose header rows are broadcast to every task.
-HEADER_BROADCAST_FILES = 100_000
-
 _INT = {"fyear", "ismod"}
 _DOUBLE = set(AMOUNT_COLUMNS)
 
@@ -57,7 +55,8 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Line 1 of a file is its header; blank lines and repeats of the header
     are skipped. A line whose field count differs from its header's, whose
     quoting is malformed, or whose int or double field does not parse is
-    quarantined whole with its reason.
+    quarantined whole with its reason. So is every line of a file without a
+    line 1, or whose line 1 is malformed or names no known column.
     """
     ship_library(lines.sparkSession)
     tok = lines.select("source_file", "line_no", "line",
@@ -70,20 +69,22 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.size(names).alias("n_fields"),
         *[F.array_position(names, F.lit(c)).cast("int").alias(f"_pos_{c}")
           for c in FILING_COLUMNS])
-    # Header rows are one per file (about 1 KB each). Up to a bounded file
-    # count they are broadcast, so a file holding most of the lines is not
-    # shuffled into one task; beyond it the join shuffles on the file name
-    # and adaptive execution splits a dominant file's partition.
-    if headers.count() <= HEADER_BROADCAST_FILES:
-        headers = F.broadcast(headers)
-    body = (tok.filter(F.col("line_no") > 1).join(headers, "source_file", "inner")
-            .filter(F.trim(F.col("line")) != "")
-            .filter(F.lower(F.trim(F.col("line"))) != F.col("header_line")))
+    # One small header row per file: adaptive execution broadcasts them when
+    # they turn out small and otherwise splits the lines of a dominant file.
+    known = F.greatest(F.lit(0), *[F.col(f"_pos_{c}") for c in FILING_COLUMNS]) > 0
+    headers = headers.withColumn("header_ok", F.coalesce(known, F.lit(False)))
+    joined = tok.join(headers, "source_file", "left").withColumn(
+        "no_header", F.when(F.col("header_ok").isNull(), F.lit("no header line"))
+        .when(~F.col("header_ok"), F.lit("malformed header")))
+    text = F.coalesce(F.trim(F.col("line")), F.lit(""))
+    is_data = (F.col("line_no") > 1) & (F.lower(text) != F.col("header_line"))
+    body = joined.filter((text != "") & (F.col("no_header").isNotNull() | is_data))
     fields = F.col("fields")
     # Tokens by header name first, then types: two small projections keep
     # the generated code of each under the JVM method size limit.
     tokens = body.select("source_file", "line_no", "line",
-                         F.when(fields.isNull(), F.lit("malformed quoting"))
+                         F.when(F.col("no_header").isNotNull(), F.col("no_header"))
+                         .when(fields.isNull(), F.lit("malformed quoting"))
                          .when(F.size(fields) != F.col("n_fields"), F.lit("field count"))
                          .alias("shape"),
                          *[_token(fields, F.col(f"_pos_{c}")).alias(c) for c in FILING_COLUMNS])
@@ -93,16 +94,18 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         if c in _INT:
             v = tok_c.try_cast("int")
         elif c in _DOUBLE:
-            d = tok_c.try_cast("double")
+            d = number(tok_c)
             v = F.when(~F.isnan(d), d)
         else:
             v = tok_c
         typed.append(v.alias(c))
         if c in _INT or c in _DOUBLE:
-            bad = tok_c.isNotNull() & tok_c.try_cast("int" if c in _INT else "double").isNull()
+            bad = tok_c.isNotNull() & (tok_c.try_cast("int") if c in _INT else number(tok_c)).isNull()
             failures.append(F.when(bad, F.lit(f"unparseable {c}")))
     reason = F.coalesce(F.col("shape"), *failures)
-    checked = tokens.select("source_file", "line_no", "line", reason.alias("reason"), *typed)
+    # Written once, so that both outputs share one pass over the lines.
+    checked = materialize(tokens.select("source_file", "line_no", "line", reason.alias("reason"), *typed),
+                          "checked-lines")
     good = checked.filter(F.col("reason").isNull()).select(
         *FILING_COLUMNS, "source_file", F.col("line_no").alias("source_line"))
     bad = checked.filter(F.col("reason").isNotNull()).select(

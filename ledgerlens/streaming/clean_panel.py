@@ -12,18 +12,13 @@ replayed after a restart yields the same rows (the state is restored from
 the checkpoint), so attempts of one batch agree, nothing is deleted, and an
 interrupted attempt leaves only uncommitted temporary files that readers
 skip. The panel is the newest update of every firm-year.
-
-Compaction writes the current panel as a snapshot and logs it; readers then
-read the newest snapshot plus only the update sets that came after it, so
-the cost of a read stops growing with the number of batches.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -54,66 +49,8 @@ def start_clean_panel_stream(spark: SparkSession, source: str, table: str, check
     return writer.start()
 
 
-def _updates(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.option("basePath", f"{table}/updates").parquet(f"{table}/updates")
-
-
-def latest_snapshot(spark: SparkSession, table: str) -> Row | None:
-    """(``upto``, ``path``) of the newest compacted snapshot, or None. The
-    snapshot log is a small table with one row per compaction."""
-    try:
-        log = spark.read.parquet(f"{table}/snapshots/log")
-    except AnalysisException:
-        return None
-    return log.orderBy(F.desc("upto")).first()
-
-
-def _newest_per_key(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """The row of the highest batch for every firm-year, with its batch."""
-    return (rows.groupBy(*KEY).agg(F.max_by(F.struct(*[F.col(c) for c in columns], "batch_id"),
-                                            F.col("batch_id")).alias("_row"))
-            .select("_row.*"))
-
-
-def _panel_rows(spark: SparkSession, table: str, columns: list[str],
-                upto: int | None = None) -> DataFrame:
-    """Rows of the newest snapshot and of the update sets after it (up to
-    batch ``upto`` when given). The batch column is a partition column, so
-    update sets already in the snapshot are pruned, not read."""
-    ups = _updates(spark, table).select(*columns, "batch_id")
-    if upto is not None:
-        ups = ups.filter(F.col("batch_id") <= upto)
-    snap = latest_snapshot(spark, table)
-    if snap is None:
-        return ups
-    newer = ups.filter(F.col("batch_id") > snap["upto"])
-    return spark.read.parquet(snap["path"]).select(*columns, "batch_id").unionByName(newer)
-
-
 def read_clean_panel_table(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
-    """The current panel: the newest update of every firm-year, starting
-    from the newest compacted snapshot when there is one."""
-    return _newest_per_key(_panel_rows(spark, table, columns), columns).select(*columns)
-
-
-def compact_clean_panel(spark: SparkSession, table: str, columns: list[str]) -> str | None:
-    """Write the panel as of the newest committed update set into a new
-    snapshot folder and record it in the snapshot log, so later reads start
-    from the snapshot and read only newer update sets. Update sets are kept.
-    Safe beside a running stream: the snapshot covers batches up to the
-    highest one seen when it starts. Returns the snapshot folder, or None
-    when there are no updates yet."""
-    try:
-        upto = _updates(spark, table).agg(F.max("batch_id")).first()[0]
-    except AnalysisException:
-        return None
-    if upto is None:
-        return None
-    path = f"{table}/snapshots/data/{uuid.uuid4().hex}"
-    current = _newest_per_key(_panel_rows(spark, table, columns, upto), columns)
-    current.write.mode("errorifexists").parquet(path)
-    # The log row is written after the snapshot is committed, so a reader
-    # never sees a snapshot that is still being written.
-    (spark.createDataFrame([(int(upto), path)], "upto int, path string")
-     .write.mode("append").parquet(f"{table}/snapshots/log"))
-    return path
+    """The current panel: the newest update of every firm-year."""
+    updates = spark.read.option("basePath", f"{table}/updates").parquet(f"{table}/updates")
+    newest = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col("batch_id"))
+    return updates.groupBy(*KEY).agg(newest.alias("_row")).select("_row.*")

@@ -42,6 +42,21 @@ def test_made_up_export(spark):
     assert reasons == {5: "field count", 6: "unparseable fyear"}
 
 
+def test_files_without_a_usable_header_are_quarantined(spark):
+    # Made-up files: broken quoting in the header, no line 1, unknown names, and
+    # number forms that only a programming language accepts.
+    good_line = _line(gvkey="0000001")
+    rows = [("quote.csv", 1, '"gvkey,fyear'), ("quote.csv", 2, good_line), ("late.csv", 2, good_line),
+            ("names.csv", 1, "x,y"), ("names.csv", 2, "1,2"),
+            ("ok.csv", 1, HEADER), ("ok.csv", 2, _line(at="12d")), ("ok.csv", 3, _line(at="1.5e3"))]
+    good, bad = parse_export_lines(spark.createDataFrame(rows, "source_file string, line_no int, line string"))
+    assert [(r.source_line, r.at) for r in good.collect()] == [(3, 1500.0)]
+    assert sorted((r.source_file, r.line_no, r.reason) for r in bad.collect()) == [
+        ("late.csv", 2, "no header line"), ("names.csv", 1, "malformed header"),
+        ("names.csv", 2, "malformed header"), ("ok.csv", 2, "unparseable at"),
+        ("quote.csv", 1, "malformed header"), ("quote.csv", 2, "malformed header")]
+
+
 def test_header_subset_and_order(spark):
     cols = [c for c in FILING_COLUMNS if c not in ("popsrc", "ebit")]
     cols[1], cols[2] = cols[2], cols[1]

@@ -59,6 +59,17 @@ def test_logit_matches_numpy(planted):
     assert got["b"].verdict == "MCAR"
 
 
+def test_separated_missingness_has_no_fit(spark):
+    # Made-up features: "full" is missing exactly above a size, "part" only
+    # where the label is 1.
+    rows = [(float(i), int(i % 2), None if i >= 150 else 1.0, None if i % 2 and i % 3 else 1.0)
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "log_assets double, target int, full double, part double")
+    for report in (missingness.missingness_logit, missingness.nested_mechanism_report):
+        for r in report(df, ["full", "part"]).collect():
+            assert r.status == "failed" and r.verdict is None and r.pseudo_r2 is None
+
+
 def test_nested_report(planted):
     df, *_ = planted
     got = {r.feature: r for r in missingness.nested_mechanism_report(df, ["a", "b"]).collect()}

@@ -61,7 +61,6 @@ CASES = [
     (mj.missing_vs_observed_means, mj.MISSING_VS_OBSERVED_MEANS_SQL, ["feature"]),
     (mj.missingness_patterns, mj.MISSINGNESS_PATTERNS_SQL, ["pattern"]),
     (st.stream_clean_panel, cj.CLEAN_FILINGS_SQL, GK),
-    (st.compacted_stream_panel, cj.CLEAN_FILINGS_SQL, GK),
 ]
 
 

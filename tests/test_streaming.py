@@ -11,8 +11,7 @@ import pytest
 from ledgerlens.operators import cleaning, profiling
 from ledgerlens.plans.cleaning_jobs import CLEAN_COLUMNS
 from ledgerlens.sources.filings import read_filings
-from ledgerlens.streaming.clean_panel import (compact_clean_panel, latest_snapshot,
-                                              read_clean_panel_table, start_clean_panel_stream)
+from ledgerlens.streaming.clean_panel import (read_clean_panel_table, start_clean_panel_stream)
 from ledgerlens.streaming.live_profile import read_live_profile, start_live_profile
 from tests.oracle import sf_dir
 
@@ -69,36 +68,6 @@ def test_replayed_batch_is_not_duplicated(spark, landing):
     assert _rows(read_clean_panel_table(spark, f"{out}/panel", CLEAN_COLUMNS)) == first
 
 
-def test_compacted_panel_then_newer_updates(spark, landing):
-    folder, src = landing
-    out = tempfile.mkdtemp(prefix="stream-")
-    staged = os.path.join(out, "incoming")
-    os.makedirs(staged)
-    files = sorted(os.listdir(folder))
-    for name in files[:2]:
-        os.link(os.path.join(folder, name), os.path.join(staged, name))
-    q = start_clean_panel_stream(spark, staged, f"{out}/panel", f"{out}/ckpt",
-                                 max_files_per_trigger=1)
-    q.awaitTermination()
-    first = _rows(read_clean_panel_table(spark, f"{out}/panel", CLEAN_COLUMNS))
-    compact_clean_panel(spark, f"{out}/panel", CLEAN_COLUMNS)
-    snap = latest_snapshot(spark, f"{out}/panel")
-    assert snap["upto"] == 1
-    assert _rows(spark.read.parquet(snap["path"])) == first
-    assert _rows(read_clean_panel_table(spark, f"{out}/panel", CLEAN_COLUMNS)) == first
-    # Later files arrive after the compaction; a second compaction follows.
-    for name in files[2:]:
-        os.link(os.path.join(folder, name), os.path.join(staged, name))
-    q = start_clean_panel_stream(spark, staged, f"{out}/panel", f"{out}/ckpt",
-                                 max_files_per_trigger=1)
-    q.awaitTermination()
-    batch = _rows(cleaning.clean(read_filings(spark, src)))
-    assert _rows(read_clean_panel_table(spark, f"{out}/panel", CLEAN_COLUMNS)) == batch
-    compact_clean_panel(spark, f"{out}/panel", CLEAN_COLUMNS)
-    assert latest_snapshot(spark, f"{out}/panel")["upto"] == len(files) - 1
-    assert _rows(read_clean_panel_table(spark, f"{out}/panel", CLEAN_COLUMNS)) == batch
-
-
 def test_live_profile_agrees_with_batch_profile(spark, landing):
     folder, src = landing
     out = tempfile.mkdtemp(prefix="profile-")
