@@ -43,7 +43,7 @@ class AdditiveModel:
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> AdditiveModel:
         mean = y.mean() if len(y) else 0.5
-        if not 0 < mean < 1:
+        if not len(y) or not 0 < mean < 1:
             self.base = float(np.log((mean + 0.01) / (1.01 - mean)))
             return self
         self.base = float(np.log(mean / (1 - mean)))
