@@ -115,11 +115,13 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
     def list_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, data in zip(batch["key"], batch["body"]):
-                start, _, anchor, content, _ = runs(data, length)
-                if len(start):
-                    yield pd.DataFrame({"key": key, "run": np.arange(len(start), dtype=np.int32),
-                                        "anchor": anchor.view(np.int64), "content": content.view(np.int64)})
+            found = [runs(data, length)[:4] for data in batch["body"]]
+            counts = [len(f[0]) for f in found]
+            if sum(counts):
+                yield pd.DataFrame({"key": np.repeat(batch["key"].to_numpy(), counts),
+                                    "run": np.concatenate([np.arange(n, dtype=np.int32) for n in counts]),
+                                    "anchor": np.concatenate([f[2] for f in found]).view(np.int64),
+                                    "content": np.concatenate([f[3] for f in found]).view(np.int64)})
 
     found = materialize(texts.select("key", "body").mapInPandas(
         list_runs, "key long, run int, anchor long, content long"), "runs")
