@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.distributions import chi2_sf, chi2_sf_udf, normal_two_sided, t_two_sided_udf
-from ledgerlens.session import ship_library, shared_dir
+from ledgerlens.session import ship_library, materialize
 
 SIZE, LABEL = "log_assets", "target"
 
@@ -136,8 +136,7 @@ def logit_design(df: DataFrame, features: list[str], predictors: list[str]) -> D
         if predictors else base
     long = base.unpivot(predictors, [f"_m{i}" for i in range(len(features))], "fi", "y")
     long = long.select(F.substring("fi", 3, 10).cast("int").alias("fi"), "y", *predictors)
-    shared_dir(df.sparkSession)
-    return long.checkpoint(eager=True)
+    return materialize(long, "logit-design")
 
 
 def fit_logits(design: DataFrame, n_keys: int, predictors: list[str], max_iter: int = 40,
