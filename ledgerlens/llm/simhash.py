@@ -14,7 +14,6 @@ an empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import combinations, repeat
 
 import numpy as np
