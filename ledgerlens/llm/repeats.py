@@ -8,7 +8,10 @@ windows with one anchor form a run, a few dozen bytes long.
 
 1. A run whose whole content occurs again is repeated as a whole.
 2. Runs that share an anchor but not their content may have some windows in
-   common; only these are compared window by window.
+   common. They are cut into blocks of BLOCK windows at fixed distances from the
+   anchor. A block is kept as a hash of the bytes that all its windows share and
+   the few bytes before and after them, which is all that tells them apart.
+3. Only blocks whose shared bytes occur again are compared window by window.
 
 Runs are compared by 128 bits of hash, single windows by 64: among a billion
 windows that need the comparison, the chance that any two different ones are
@@ -33,6 +36,7 @@ from ledgerlens.session import materialize, ship_library
 
 LENGTH = 200
 ANCHOR = 64
+BLOCK = 16
 BASE = 0x9E3779B97F4A7C15
 PLACE_BITS = 24
 CHUNK = (1 << PLACE_BITS) - 1
@@ -64,18 +68,16 @@ def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def runs(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, ...]:
-    """Start, number of windows, anchor hash and content hash of each run, and
-    the hashes of all windows."""
-    bytes_ = np.frombuffer(data, np.uint8)
-    windows = window_hashes(bytes_, length)
-    if not len(windows):
-        return (np.zeros(0, np.int64),) * 2 + (windows,) * 3
-    anchors = window_hashes(bytes_, min(ANCHOR, length))
-    span = length - min(ANCHOR, length) + 1
+    """Start, number of windows, anchor place and anchor hash of each run."""
+    anchor = min(ANCHOR, length)
+    anchors = window_hashes(np.frombuffer(data, np.uint8), anchor)
+    n, span = len(data) - length + 1, length - anchor + 1
+    if n <= 0:
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
     picked = []
-    for at in range(0, len(windows), CHUNK - span):
+    for at in range(0, n, CHUNK - span):
         # The low bits hold the place, so the leftmost of equal anchors wins.
-        low = anchors[at:at + min(CHUNK - span, len(windows) - at) + span - 1]
+        low = anchors[at:at + min(CHUNK - span, n - at) + span - 1]
         low = low >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | np.arange(len(low), dtype=np.uint64)
         size = 1
         while size * 2 <= span:
@@ -85,10 +87,29 @@ def runs(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, ...]:
         picked.append((low & np.uint64(CHUNK)).astype(np.int64) + at)
     place = np.concatenate(picked)
     start = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
-    count = np.diff(np.r_[start, len(place)])
-    # First and last window overlap, so they and the count fix the content.
-    content = (windows[start] * np.uint64(BASE) ^ windows[start + count - 1]) + count.astype(np.uint64)
-    return start, count, anchors[place[start]], content, windows
+    return start, np.diff(np.r_[start, n]), place[start], anchors[place[start]]
+
+
+def contents(data: bytes, start: np.ndarray, count: np.ndarray, length: int = LENGTH) -> np.ndarray:
+    """A hash of the whole content of each run. Its first and last window
+    overlap, so they and the count fix it."""
+    windows = window_hashes(np.frombuffer(data, np.uint8), length)
+    return (windows[start] * np.uint64(BASE) ^ windows[start + count - 1]) + count.astype(np.uint64)
+
+
+def blocks(data: bytes, start: np.ndarray, count: np.ndarray, place: np.ndarray,
+           length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, list[bytes], list[bytes]]:
+    """The blocks that cover the given runs: position of the first window (below
+    0 if the text starts inside the block), hash of the bytes that all windows
+    share, and the bytes before and after those."""
+    size = min(BLOCK, length)
+    first = (start - place) // size
+    n = (start + count - 1 - place) // size - first + 1
+    # Blocks of neighbouring runs may coincide; each position counts once.
+    at = np.unique(np.repeat(place, n) + size * _expand(first, n))
+    shared = window_hashes(np.frombuffer(data, np.uint8), length - size + 1)[at + size - 1]
+    return (at, shared, [data[max(0, a):a + size - 1] for a in at.tolist()],
+            [data[a:a + size - 1] for a in (at + length).tolist()])
 
 
 def remove(data: bytes, starts: np.ndarray, length: int = LENGTH) -> tuple[int, int, bytes]:
@@ -115,49 +136,49 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
     def list_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [runs(data, length)[:4] for data in batch["body"]]
+            found = [(*runs(data, length), data) for data in batch["body"]]
             counts = [len(f[0]) for f in found]
             if sum(counts):
-                yield pd.DataFrame({"key": np.repeat(batch["key"].to_numpy(), counts),
-                                    "run": np.concatenate([np.arange(n, dtype=np.int32) for n in counts]),
-                                    "anchor": np.concatenate([f[2] for f in found]).view(np.int64),
-                                    "content": np.concatenate([f[3] for f in found]).view(np.int64)})
+                yield pd.DataFrame({
+                    "key": np.repeat(batch["key"].to_numpy(), counts),
+                    "run": np.concatenate([np.arange(n, dtype=np.int32) for n in counts]),
+                    "anchor": np.concatenate([f[3] for f in found]).view(np.int64),
+                    "content": np.concatenate([contents(f[4], f[0], f[1], length) for f in found if len(f[0])])
+                    .view(np.int64)})
 
     found = materialize(texts.select("key", "body").mapInPandas(
         list_runs, "key long, run int, anchor long, content long"), "runs")
-    contents = found.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min("key").alias("owner"))
-    anchors = contents.groupBy("anchor").agg(F.count("*").alias("forms"), F.sum("n").alias("n")).filter(
+    forms = found.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min("key").alias("owner"))
+    anchors = forms.groupBy("anchor").agg(F.count("*").alias("forms"), F.sum("n").alias("n")).filter(
         "n > 1").select("anchor", "forms")
-    states = contents.join(anchors, "anchor").select(
+    states = forms.join(anchors, "anchor").select(
         "anchor", "content", (F.col("n") > 1).alias("whole"), (F.col("forms") > 1).alias("mixed"), "owner")
-    marks = found.join(states, ["anchor", "content"]).groupBy("key").agg(F.collect_set(F.struct(
-        "run", "whole", (F.col("mixed") & (~F.col("whole") | (F.col("owner") == F.col("key")))).alias("show")
-    )).alias("marks"))
-    marked = materialize(texts.select("key", "body").dropDuplicates(["key"]).join(marks, "key").select(
-        "key", "body", F.transform("marks", lambda m: m["run"]).alias("run"),
-        F.transform("marks", lambda m: m["whole"]).alias("whole"),
-        F.transform("marks", lambda m: m["show"]).alias("show")), "marked-texts")
-
-    def show_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # Of runs with one content, the owner's alone is compared with other contents.
+    show = F.col("mixed") & (~F.col("whole") | (F.col("owner") == F.col("key")))
+    marks = found.join(states, ["anchor", "content"]).groupBy("key").agg(
+        F.collect_list(F.when(F.col("whole"), F.col("run"))).alias("whole"),
+        F.collect_list(F.when(show, F.col("run"))).alias("show"))
+    marked = materialize(texts.select("key", "body").dropDuplicates(["key"]).join(marks, "key"), "marked-texts")
+
+    def list_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, data, run, whole, show in zip(*(batch[c] for c in ("key", "body", "run", "whole", "show"))):
-                if show.any():
-                    start, count, _, _, windows = runs(data, length)
-                    at = _expand(start[run[show]], count[run[show]])
-                    yield pd.DataFrame({"key": key, "at": at, "hash": windows[at].view(np.int64),
-                                        "open": np.repeat(~whole[show].astype(bool), count[run[show]])})
+            for key, data, show in zip(batch["key"], batch["body"], batch["show"]):
+                start, count, place, _ = runs(data, length)
+                at, shared, before, after = blocks(data, start[show], count[show], place[show], length)
+                yield pd.DataFrame({"key": key, "at": at, "shared": shared.view(np.int64),
+                                    "before": before, "after": after})
 
-    shown = materialize(marked.mapInPandas(show_windows, "key long, at long, hash long, open boolean"), "windows")
-    again = shown.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
-    starts = shown.filter("open").join(again, "hash").groupBy("key").agg(F.collect_list("at").alias("starts"))
+    cut_up = materialize(marked.filter(F.size("show") > 0).select("key", "body", "show").mapInPandas(
+        list_blocks, "key long, at long, shared long, before binary, after binary"), "blocks")
+    starts = cut_up.join(repeated_windows(cut_up, min(BLOCK, length)), ["shared", "before", "after"]).groupBy(
+        "key").agg(F.flatten(F.collect_list(F.transform("windows", lambda w: w + F.col("at")))).alias("starts"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for key, data, run, whole, more in zip(*(batch[c] for c in ("key", "body", "run", "whole", "starts"))):
+            for key, data, whole, more in zip(*(batch[c] for c in ("key", "body", "whole", "starts"))):
                 start, count, *_ = runs(data, length)
-                at = run[whole.astype(bool)]
-                at = np.r_[_expand(start[at], count[at]), np.asarray([] if more is None else more, np.int64)]
+                at = np.r_[_expand(start[whole], count[whole]), np.asarray([] if more is None else more, np.int64)]
                 removed, spans, kept = remove(data, at, length)
                 rows.append((key, removed, spans, hashlib.sha256(kept).hexdigest()))
             yield pd.DataFrame(rows, columns=["key", "n_removed", "n_spans", "kept"])
@@ -170,6 +191,22 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("kept", "full").alias("kept_sha256"))
 
 
+def repeated_windows(cut_up: DataFrame, size: int) -> DataFrame:
+    """For each different block that has any, the places of its windows that
+    occur more than once among all blocks. Equal blocks are compared once."""
+    names = ["shared", "before", "after"]
+    forms = cut_up.groupBy(*names).agg(F.count("*").alias("n"))
+    again = forms.groupBy("shared").agg(F.sum("n").alias("total")).filter("total > 1").select("shared")
+    left, right = F.lit(size - 1) - F.col("j"), F.col("j")
+    windows = materialize(forms.join(again, "shared").withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(size - 1))))
+                          .filter((F.length("before") >= left) & (F.length("after") >= right))
+                          .withColumn("window", F.xxhash64(
+                              "shared", "j", F.substring("before", F.length("before") - left + 1, left),
+                              F.substring("after", F.lit(1), right))), "windows")
+    common = windows.groupBy("window").agg(F.sum("n").alias("total")).filter("total > 1").select("window")
+    return windows.join(common, "window").groupBy(*names).agg(F.collect_list("j").alias("windows"))
+
+
 def _expand(start: np.ndarray, count: np.ndarray) -> np.ndarray:
     """All window positions of the given runs."""
     return np.repeat(start - np.r_[0, count.cumsum()[:-1]].astype(np.int64)[:len(start)], count) + np.arange(count.sum())
