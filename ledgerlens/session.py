@@ -73,7 +73,7 @@ def materialize(df: DataFrame, name: str = "table", partition_by: str | None = N
     passes read only the columns they use (and, with ``partition_by``, only
     the folders they need), and a lost executor costs no recomputation."""
     path = new_output_dir(df.sparkSession, name)
-    writer = df.write
+    writer = df.write.option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
