@@ -148,14 +148,16 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
     found = materialize(texts.select("key", "body").mapInPandas(
         list_runs, "key long, run int, anchor long, content long"), "runs")
-    forms = found.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min("key").alias("owner"))
-    anchors = forms.groupBy("anchor").agg(F.count("*").alias("forms"), F.sum("n").alias("n")).filter(
-        "n > 1").select("anchor", "forms")
-    states = forms.join(anchors, "anchor").select(
-        "anchor", "content", (F.col("n") > 1).alias("whole"), (F.col("forms") > 1).alias("mixed"), "owner")
+    # Most anchors occur once; only the runs of the others go on.
+    anchors = found.groupBy("anchor").agg(F.count("*").alias("total")).filter("total > 1")
+    shared = found.join(anchors, "anchor")
+    forms = shared.groupBy("anchor", "content").agg(
+        F.count("*").alias("n"), F.first("total").alias("total"), F.min("key").alias("owner")).select(
+        "anchor", "content", "owner", (F.col("n") > 1).alias("whole"), (F.col("n") < F.col("total")).alias("mixed")
+    ).filter("whole or mixed")
     # Of runs with one content, the owner's alone is compared with other contents.
     show = F.col("mixed") & (~F.col("whole") | (F.col("owner") == F.col("key")))
-    marks = found.join(states, ["anchor", "content"]).groupBy("key").agg(
+    marks = shared.drop("total").join(forms, ["anchor", "content"]).groupBy("key").agg(
         F.collect_list(F.when(F.col("whole"), F.col("run"))).alias("whole"),
         F.collect_list(F.when(show, F.col("run"))).alias("show"))
     marked = materialize(texts.select("key", "body").dropDuplicates(["key"]).join(marks, "key"), "marked-texts")
