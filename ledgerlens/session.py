@@ -67,16 +67,27 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+# With this on, a query's shuffle files go as soon as it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def materialize(df: DataFrame, name: str = "table", partition_by: str | None = None) -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and read it back,
     for jobs that read the same intermediate table in several passes. Later
     passes read only the columns they use (and, with ``partition_by``, only
-    the folders they need), and a lost executor costs no recomputation."""
+    the folders they need), and a lost executor costs no recomputation. The
+    shuffle files behind the table are released once it is written."""
     path = new_output_dir(df.sparkSession, name)
     writer = df.write.option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        writer.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
