@@ -184,6 +184,22 @@ def features_of_groups(groups: list[str] | None = None) -> list[str]:
 LAGGED_INPUTS = ["at", "act", "lct", "ppent", "seq", "niadj", "dltt", "dlc"]
 
 
+def source_items(columns: list[str]) -> list[str]:
+    """The panel columns that the label and the named columns of the feature
+    table are computed from."""
+    items = {"niadj", "at"}
+
+    def item(x: str) -> Column:
+        items.add(x)
+        return F.col(x)
+
+    built = {f.name: f.build for f in CATALOGUE} | {
+        "total_debt": lambda c, p: debt(c), "fcf": lambda c, p: fcf(c)}
+    for name in columns:
+        built.get(name, lambda c, p: c(name))(item, item)
+    return sorted(items)
+
+
 def _accessors(df: DataFrame) -> tuple[Accessor, Accessor]:
     """Current-row and previous-year accessors; absent columns read NULL.
     The previous-year accessor reads columns added by ``with_previous``."""

@@ -13,7 +13,7 @@ from ledgerlens.plans.feature_jobs import FEATURE_TABLE_SQL, build_features
 
 
 def stand_in_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    ft = build_features(spark, data_dir)
+    ft = build_features(spark, data_dir, ["roa"])
     return ft.select("gvkey", "fyear", F.col("target").alias("label"),
                      F.round(1.0 / (1.0 + F.exp(20.0 * F.col("roa"))), 3).alias("p"))
 

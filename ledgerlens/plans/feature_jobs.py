@@ -16,9 +16,14 @@ from ledgerlens.session import new_output_dir
 from ledgerlens.sources.filings import AMOUNT_COLUMNS, write_panel
 
 
-def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled feature table (lazy)."""
-    return R.build_features(clean_panel(spark, data_dir))
+def build_features(spark: SparkSession, data_dir: str,
+                   columns: list[str] | None = None) -> DataFrame:
+    """The labelled feature table (lazy). With ``columns`` it has the key, the
+    label and these only, and reads no filing items that they don't need."""
+    if columns is None:
+        return R.build_features(clean_panel(spark, data_dir))
+    panel = clean_panel(spark, data_dir, keep=R.source_items(columns))
+    return R.build_features(panel).select("gvkey", "fyear", "target", *columns)
 
 
 def write_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:

@@ -34,7 +34,7 @@ def numeric_tail_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.describe(build_features(spark, data_dir), FEATURE_NAMES)
+    return prof.describe(build_features(spark, data_dir, FEATURE_NAMES), FEATURE_NAMES)
 
 
 def column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,23 +46,23 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tail_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.tail_summary(materialize(build_features(spark, data_dir)), TAIL_FEATURES)
+    return prof.tail_summary(materialize(build_features(spark, data_dir, TAIL_FEATURES)), TAIL_FEATURES)
 
 
 def approx_tail_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.tail_summary(build_features(spark, data_dir), TAIL_FEATURES, approx=True)
+    return prof.tail_summary(build_features(spark, data_dir, TAIL_FEATURES), TAIL_FEATURES, approx=True)
 
 
 def detailed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.detailed_summary(materialize(build_features(spark, data_dir)), FEATURE_NAMES)
+    return prof.detailed_summary(materialize(build_features(spark, data_dir, FEATURE_NAMES)), FEATURE_NAMES)
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.class_balance(build_features(spark, data_dir))
+    return prof.class_balance(build_features(spark, data_dir, []))
 
 
 def feature_missing_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.missing_share_by_period(build_features(spark, data_dir), FEATURE_NAMES)
+    return prof.missing_share_by_period(build_features(spark, data_dir, FEATURE_NAMES), FEATURE_NAMES)
 
 
 def missing_share_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

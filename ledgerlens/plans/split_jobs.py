@@ -17,29 +17,31 @@ def split_plan(ft: DataFrame) -> sp.SplitPlan:
     return sp.plan_splits(sp.distinct_periods(ft))
 
 
+def counts_and_plan(spark: SparkSession, data_dir: str) -> tuple[DataFrame, sp.SplitPlan]:
+    """Rows and positives per fiscal year, a row each, and the splits of those years."""
+    counts = sp.year_counts(build_features(spark, data_dir, []))
+    rows = counts.collect()
+    return spark.createDataFrame(rows, counts.schema), sp.plan_splits([r["fyear"] for r in rows])
+
+
 def temporal_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    ft = build_features(spark, data_dir)
-    return sp.temporal_holdout(ft, split_plan(ft))
+    return sp.temporal_holdout(*counts_and_plan(spark, data_dir))
 
 
 def walkforward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    ft = build_features(spark, data_dir)
-    return sp.walkforward_folds(ft, split_plan(ft))
+    return sp.walkforward_folds(*counts_and_plan(spark, data_dir))
 
 
 def fold_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    ft = build_features(spark, data_dir)
-    return sp.fold_class_balance(ft, split_plan(ft))
+    return sp.fold_class_balance(*counts_and_plan(spark, data_dir))
 
 
 def sample_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    ft = build_features(spark, data_dir)
-    return sp.sample_weights(ft, split_plan(ft))
+    return sp.sample_weights(*counts_and_plan(spark, data_dir))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    ft = build_features(spark, data_dir)
-    return sp.class_weights(ft, split_plan(ft))
+    return sp.class_weights(*counts_and_plan(spark, data_dir))
 
 
 def training_rows(ft: DataFrame, plan: sp.SplitPlan, roles=("train",)) -> DataFrame:
@@ -49,7 +51,7 @@ def training_rows(ft: DataFrame, plan: sp.SplitPlan, roles=("train",)) -> DataFr
 
 
 def _preprocessing_stats(spark: SparkSession, data_dir: str, approx: bool) -> DataFrame:
-    ft = materialize(build_features(spark, data_dir))
+    ft = materialize(build_features(spark, data_dir, FEATURE_NAMES))
     tr = training_rows(ft, split_plan(ft))
     return pp.fit_stats(tr, FEATURE_NAMES, approx=approx)
 
@@ -65,7 +67,7 @@ def approx_winsor_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocessed_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each split's rows (folds: train and val years; 'final' and 'deploy':
     all years) with its own fitted preprocessing applied."""
-    ft = materialize(build_features(spark, data_dir))
+    ft = materialize(build_features(spark, data_dir, FEATURE_NAMES))
     plan = split_plan(ft)
     stats = pp.fit_stats(training_rows(ft, plan), FEATURE_NAMES)
     covered = training_rows(ft, plan, roles=("train", "val", "test"))
