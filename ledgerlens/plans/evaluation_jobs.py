@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import evaluation as ev
 from ledgerlens.plans.feature_jobs import FEATURE_TABLE_SQL, build_features
+from ledgerlens.session import materialize
 
 
 def stand_in_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = stand_in_scores(spark, data_dir)
+    scored = materialize(stand_in_scores(spark, data_dir), "scores")
     aa = ev.auc_ap(scored, groups=["fyear"]).drop("n_neg")
     acc = ev.confusion_metrics(scored, 0.5, groups=["fyear"]).select("fyear", "n", "accuracy")
     return acc.join(aa, "fyear").select("fyear", "n", "n_pos", "auc", "ap", "accuracy")

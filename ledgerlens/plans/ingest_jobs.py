@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.session import new_output_dir, table_path
-from ledgerlens.sources.csv_export import parse_export_lines
+from ledgerlens.sources.csv_export import parse_export_lines, read_csv_lines
 from ledgerlens.sources.filings import read_filing_lines
 
 
@@ -13,7 +13,17 @@ def run_ingest(spark: SparkSession, lines_path: str, landing_path: str,
                quarantine_path: str) -> None:
     """Append typed rows to the landing table and quarantined lines (file,
     line number, reason, text) to the quarantine table."""
-    good, bad = parse_export_lines(read_filing_lines(spark, lines_path))
+    _land(read_filing_lines(spark, lines_path), landing_path, quarantine_path)
+
+
+def ingest_csv_files(spark: SparkSession, csv_path: str, landing_path: str,
+                     quarantine_path: str) -> None:
+    """The same for a CSV file, or a folder of them, as exported."""
+    _land(read_csv_lines(spark, csv_path), landing_path, quarantine_path)
+
+
+def _land(lines: DataFrame, landing_path: str, quarantine_path: str) -> None:
+    good, bad = parse_export_lines(lines)
     good.write.mode("append").parquet(landing_path)
     bad.write.mode("append").parquet(quarantine_path)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import csv
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +44,23 @@ def split_csv_line(lines: pd.Series) -> pd.Series:
     return pd.Series([_split_line(x) for x in lines], dtype=object)
 
 
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The numbered lines (source_file, line_no, line) of the CSV files at
+    ``path``. Lines are numbered within each block that Spark reads of a file,
+    then moved on by the lines of the blocks before it, so a large file is
+    never ordered as a whole."""
+    place = ["source_file", "block"]
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
+    earlier = Window.partitionBy("source_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = lines.groupBy(*place).agg(F.count("*").alias("n")).select(
+        *place, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    numbered = lines.withColumn("n", F.row_number().over(Window.partitionBy(*place).orderBy("id")))
+    return numbered.join(offsets, place).select(
+        "source_file", (F.col("offset") + F.col("n")).cast("int").alias("line_no"), "line")
+
+
 def _token(fields: Column, position: Column) -> Column:
     raw = F.when(position > 0, F.try_element_at(fields, position))
     return F.when(~raw.isin(*NULL_TOKENS), raw)

@@ -2,10 +2,12 @@
 
 import csv
 import math
+import tempfile
 
 import pandas as pd
 import pytest
 
+from ledgerlens.plans.ingest_jobs import ingest_csv_files
 from ledgerlens.sources.csv_export import parse_export_lines
 from ledgerlens.sources.filings import AMOUNT_COLUMNS, FILING_COLUMNS
 from tests.oracle import sf_dir
@@ -119,3 +121,22 @@ def test_exports_match_brute_force(spark, data):
     for k, rec in exp.items():
         for c in FILING_COLUMNS:
             assert got[k][c] == rec[c], (k, c)
+
+
+def test_csv_files_are_numbered_across_blocks(spark, tmp_path):
+    for name, years in (("a.csv", range(400)), ("b.csv", range(3))):
+        (tmp_path / name).write_text("gvkey,fyear,conm\n" + "".join(
+            f'{y:07d},{2000 + y},"ASH, {name}"\n' for y in years) + "cut off\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        out = tempfile.mkdtemp(prefix="ledgerlens-csv-")
+        ingest_csv_files(spark, str(tmp_path), f"{out}/landing", f"{out}/quarantine")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    rows = spark.read.parquet(f"{out}/landing").collect()
+    assert len(rows) == 403
+    assert all(r.source_line == int(r.gvkey) + 2 and r.fyear == 2000 + int(r.gvkey)
+               and r.conm == "ASH, " + r.source_file[-5:] for r in rows)
+    bad = spark.read.parquet(f"{out}/quarantine").collect()
+    assert {(r.source_file[-5:], r.line_no, r.reason) for r in bad} == {
+        ("a.csv", 402, "field count"), ("b.csv", 5, "field count")}

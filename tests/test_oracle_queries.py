@@ -68,8 +68,7 @@ CASES = [
 @pytest.mark.parametrize("fn,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 def test_query_matches_reference_sql(spark, data, fn, sql, key):
     d = sf_dir(data)
-    n = assert_same(fn(spark, d), sql, d, key, rel=1e-7, abs_=1e-9)
-    assert n >= 0
+    assert_same(fn(spark, d), sql, d, key, rel=1e-7, abs_=1e-9)
 
 
 def test_design_matrix_matches_reference_sql(spark):
