@@ -8,10 +8,13 @@ windows with one anchor form a run, a few dozen bytes long.
 
 1. A run whose whole content occurs again is repeated as a whole.
 2. Runs that share an anchor but not their content may have some windows in
-   common. They are cut into blocks of BLOCK windows at fixed distances from the
-   anchor. A block is kept as a hash of the bytes that all its windows share and
-   the few bytes before and after them, which is all that tells them apart.
-3. Only blocks whose shared bytes occur again are compared window by window.
+   common. One run of each content is cut into blocks of BLOCK windows at fixed
+   distances from the anchor. A block is kept as a hash of the bytes that all its
+   windows share and the few bytes before and after them, which is all that tells
+   them apart.
+3. Blocks whose shared bytes occur nowhere else have no repeated window. If all
+   blocks with the same shared bytes are equal, they are repeated as a whole.
+   Only the others are compared window by window.
 
 Runs are compared by 128 bits of hash, single windows by 64: among a billion
 windows that need the comparison, the chance that any two different ones are
@@ -25,6 +28,7 @@ an empty result. Matches never cross documents but may overlap in one.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -130,6 +134,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     Every table between the steps holds hashes, places or the texts that have a
     repeated anchor. Equal contents are counted before they are shuffled."""
     ship_library(docs.sparkSession)
+    size = min(BLOCK, length)
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
     # Rows with equal id and text have equal results, so they may share a key.
     texts = docs.select(F.xxhash64(F.col(doc_id), body).alias("key"), F.col(doc_id).alias("doc_id"), body.alias("body"))
@@ -150,21 +155,26 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         list_runs, "key long, run int, anchor long, content long"), "runs")
     # Most anchors occur once; only the runs of the others go on.
     anchors = found.groupBy("anchor").agg(F.count("*").alias("total")).filter("total > 1")
-    shared = found.join(anchors, "anchor")
+    shared = materialize(found.join(anchors, "anchor"), "shared-runs")
+    run_id = F.xxhash64("key", "run")
     forms = shared.groupBy("anchor", "content").agg(
-        F.count("*").alias("n"), F.first("total").alias("total"), F.min("key").alias("owner")).select(
-        "anchor", "content", "owner", (F.col("n") > 1).alias("whole"), (F.col("n") < F.col("total")).alias("mixed")
-    ).filter("whole or mixed")
-    # Of runs with one content, the owner's alone is compared with other contents.
-    show = F.col("mixed") & (~F.col("whole") | (F.col("owner") == F.col("key")))
-    marks = shared.drop("total").join(forms, ["anchor", "content"]).groupBy("key").agg(
-        F.collect_list(F.when(F.col("whole"), F.col("run"))).alias("whole"),
-        F.collect_list(F.when(show, F.col("run"))).alias("show"))
-    marked = materialize(texts.select("key", "body").dropDuplicates(["key"]).join(marks, "key"), "marked-texts")
+        F.count("*").alias("n"), F.first("total").alias("of"), F.min(run_id).alias("owner"))
+    # Of runs with one content, the owner alone is compared with other contents.
+    marks = shared.join(forms, ["anchor", "content"]).groupBy("key").agg(
+        F.collect_list(F.when(F.col("n") > 1, F.col("run"))).alias("whole"),
+        F.collect_list(F.when((F.col("n") < F.col("of")) & (F.col("owner") == run_id), F.col("run"))).alias("show"))
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(body=[zlib.compress(data, 1) for data in batch["body"]])
+
+    # Texts are shuffled in compressed form. Repeated rows stay: all they hold occurs again.
+    packed = texts.filter(F.length("body") >= length).select("key", "body").mapInPandas(pack, "key long, body binary")
+    marked = materialize(packed.join(marks, "key"), "marked-texts")
 
     def list_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, data, show in zip(batch["key"], batch["body"], batch["show"]):
+            for key, data, show in zip(batch["key"], map(zlib.decompress, batch["body"]), batch["show"]):
                 start, count, place, _ = runs(data, length)
                 at, shared, before, after = blocks(data, start[show], count[show], place[show], length)
                 yield pd.DataFrame({"key": key, "at": at, "shared": shared.view(np.int64),
@@ -172,41 +182,51 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
     cut_up = materialize(marked.filter(F.size("show") > 0).select("key", "body", "show").mapInPandas(
         list_blocks, "key long, at long, shared long, before binary, after binary"), "blocks")
-    starts = cut_up.join(repeated_windows(cut_up, min(BLOCK, length)), ["shared", "before", "after"]).groupBy(
-        "key").agg(F.flatten(F.collect_list(F.transform("windows", lambda w: w + F.col("at")))).alias("starts"))
+    starts = repeated_places(cut_up, size).groupBy("key").agg(
+        F.collect_list(F.when(F.col("whole"), F.col("start"))).alias("blocks"),
+        F.collect_list(F.when(~F.col("whole"), F.col("start"))).alias("windows"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for key, data, whole, more in zip(*(batch[c] for c in ("key", "body", "whole", "starts"))):
+            for key, data, whole, at, more in zip(batch["key"], map(zlib.decompress, batch["body"]),
+                                                  *(batch[c] for c in ("whole", "blocks", "windows"))):
                 start, count, *_ = runs(data, length)
-                at = np.r_[_expand(start[whole], count[whole]), np.asarray([] if more is None else more, np.int64)]
+                at = (np.asarray(at, np.int64)[:, None] + np.arange(size)).ravel()
+                at = np.r_[_expand(start[whole], count[whole]), at[(at >= 0) & (at <= len(data) - length)],
+                           np.asarray(more, np.int64)]
                 removed, spans, kept = remove(data, at, length)
                 rows.append((key, removed, spans, hashlib.sha256(kept).hexdigest()))
             yield pd.DataFrame(rows, columns=["key", "n_removed", "n_spans", "kept"])
 
-    changed = marked.drop("show").join(starts, "key", "left").mapInPandas(
-        cut, "key long, n_removed long, n_spans long, kept string")
+    none = F.array().cast("array<long>")
+    changed = marked.join(starts, "key", "left").select(
+        "key", "body", "whole", *[F.coalesce(c, none).alias(c) for c in ("blocks", "windows")]).mapInPandas(
+        cut, "key long, n_removed long, n_spans long, kept string").dropDuplicates(["key"])
     return texts.select("key", "doc_id", F.length("body").cast("long").alias("n_bytes"),
                         F.sha2("body", 256).alias("full")).join(changed, "key", "left").select(
         "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
         F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("kept", "full").alias("kept_sha256"))
 
 
-def repeated_windows(cut_up: DataFrame, size: int) -> DataFrame:
-    """For each different block that has any, the places of its windows that
-    occur more than once among all blocks. Equal blocks are compared once."""
-    names = ["shared", "before", "after"]
-    forms = cut_up.groupBy(*names).agg(F.count("*").alias("n"))
-    again = forms.groupBy("shared").agg(F.sum("n").alias("total")).filter("total > 1").select("shared")
+def repeated_places(cut_up: DataFrame, size: int) -> DataFrame:
+    """Key and start of each block that is repeated as a whole, and of each
+    single window that occurs more than once among the other blocks."""
+    cut_up = cut_up.withColumn("form", F.xxhash64("before", "after"))
+    # Where all blocks with the same shared bytes are equal, no window needs a look.
+    cores = cut_up.groupBy("shared").agg(
+        F.count("*").alias("n"), (F.min("form") == F.max("form")).alias("whole")).filter("n > 1").drop("n")
+    again = materialize(cut_up.join(cores, "shared"), "repeated-blocks")
     left, right = F.lit(size - 1) - F.col("j"), F.col("j")
-    windows = materialize(forms.join(again, "shared").withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(size - 1))))
-                          .filter((F.length("before") >= left) & (F.length("after") >= right))
-                          .withColumn("window", F.xxhash64(
-                              "shared", "j", F.substring("before", F.length("before") - left + 1, left),
-                              F.substring("after", F.lit(1), right))), "windows")
-    common = windows.groupBy("window").agg(F.sum("n").alias("total")).filter("total > 1").select("window")
-    return windows.join(common, "window").groupBy(*names).agg(F.collect_list("j").alias("windows"))
+    windows = materialize(
+        again.filter("not whole").withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(size - 1))))
+        .filter((F.length("before") >= left) & (F.length("after") >= right))
+        .select("key", (F.col("at") + F.col("j")).alias("start"), F.xxhash64(
+            "shared", "j", F.substring("before", F.length("before") - left + 1, left),
+            F.substring("after", F.lit(1), right)).alias("window")), "windows")
+    common = windows.groupBy("window").agg(F.count("*").alias("n")).filter("n > 1").select("window")
+    return again.filter("whole").select("key", F.col("at").alias("start"), "whole").unionByName(
+        windows.join(common, "window").select("key", "start", F.lit(False).alias("whole")))
 
 
 def _expand(start: np.ndarray, count: np.ndarray) -> np.ndarray:
