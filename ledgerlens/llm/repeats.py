@@ -153,12 +153,14 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
     found = materialize(texts.select("key", "body").mapInPandas(
         list_runs, "key long, run int, anchor long, content long"), "runs")
-    # Most anchors occur once; only the runs of the others go on.
-    anchors = found.groupBy("anchor").agg(F.count("*").alias("total")).filter("total > 1")
+    # Most anchors occur once; only the runs of the others go on. Counts are written
+    # before they are joined, because Spark splits a frequent key only in a join that
+    # shares no stage with a grouping.
+    anchors = materialize(found.groupBy("anchor").agg(F.count("*").alias("total")).filter("total > 1"), "anchors")
     shared = materialize(found.join(anchors, "anchor"), "shared-runs")
     run_id = F.xxhash64("key", "run")
-    forms = shared.groupBy("anchor", "content").agg(
-        F.count("*").alias("n"), F.first("total").alias("of"), F.min(run_id).alias("owner"))
+    forms = materialize(shared.groupBy("anchor", "content").agg(
+        F.count("*").alias("n"), F.first("total").alias("of"), F.min(run_id).alias("owner")), "contents")
     # Of runs with one content, the owner alone is compared with other contents.
     marks = shared.join(forms, ["anchor", "content"]).groupBy("key").agg(
         F.collect_list(F.when(F.col("n") > 1, F.col("run"))).alias("whole"),
@@ -214,8 +216,8 @@ def repeated_places(cut_up: DataFrame, size: int) -> DataFrame:
     single window that occurs more than once among the other blocks."""
     cut_up = cut_up.withColumn("form", F.xxhash64("before", "after"))
     # Where all blocks with the same shared bytes are equal, no window needs a look.
-    cores = cut_up.groupBy("shared").agg(
-        F.count("*").alias("n"), (F.min("form") == F.max("form")).alias("whole")).filter("n > 1").drop("n")
+    cores = materialize(cut_up.groupBy("shared").agg(
+        F.count("*").alias("n"), (F.min("form") == F.max("form")).alias("whole")).filter("n > 1").drop("n"), "cores")
     again = materialize(cut_up.join(cores, "shared"), "repeated-blocks")
     left, right = F.lit(size - 1) - F.col("j"), F.col("j")
     windows = materialize(
@@ -224,7 +226,8 @@ def repeated_places(cut_up: DataFrame, size: int) -> DataFrame:
         .select("key", (F.col("at") + F.col("j")).alias("start"), F.xxhash64(
             "shared", "j", F.substring("before", F.length("before") - left + 1, left),
             F.substring("after", F.lit(1), right)).alias("window")), "windows")
-    common = windows.groupBy("window").agg(F.count("*").alias("n")).filter("n > 1").select("window")
+    common = materialize(
+        windows.groupBy("window").agg(F.count("*").alias("n")).filter("n > 1").select("window"), "common-windows")
     return again.filter("whole").select("key", F.col("at").alias("start"), "whole").unionByName(
         windows.join(common, "window").select("key", "start", F.lit(False).alias("whole")))
 
