@@ -15,6 +15,9 @@ from ledgerlens.sources.filings import LANDING_SCHEMA, read_filings, write_panel
 
 CLEAN_COLUMNS = [f.name for f in LANDING_SCHEMA.fields]
 
+# The catalog view that always shows the latest clean panel.
+PANEL_VIEW = "clean_panel"
+
 
 def filings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_filings(spark, table_path(data_dir, "filings"))
@@ -50,11 +53,19 @@ def read_clean_panel(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*CLEAN_COLUMNS)
 
 
+def publish_clean_panel(spark: SparkSession, path: str, view: str = PANEL_VIEW) -> None:
+    """Point the catalog view ``view`` at a written clean panel. Readers that use
+    the name get the new panel from their next query on; running ones keep theirs."""
+    columns = ", ".join(f"`{c}`" for c in CLEAN_COLUMNS)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.`{path}`")
+
+
 def clean_filings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the cleaning job into a fresh folder under the shared folder and
-    return the written clean panel."""
+    """Run the cleaning job into a fresh folder under the shared folder, publish
+    the clean panel as the view ``clean_panel`` and return it."""
     out = new_output_dir(spark, "clean")
     paths = run_clean_job(spark, data_dir, out)
+    publish_clean_panel(spark, paths["panel"])
     return read_clean_panel(spark, paths["panel"])
 
 
