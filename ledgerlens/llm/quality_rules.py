@@ -4,7 +4,9 @@ Every text gets a set of rates (symbols, capitals, repeated windows, ...). For
 each rate a quantile sketch is kept per language and source; the sketches are
 merged upward per language and over everything, so small groups borrow the
 quantiles of the level above. A text is rejected when a rate lies far outside
-the middle half of its group. All work is done with Spark SQL functions.
+the middle half of its group. The middle half is taken from the lower quartile
+and the median, which junk with high rates barely moves while it makes up less than
+half of a group. All work is done with Spark SQL functions.
 
 Defined results: a null text counts as empty and is rejected (too short); null
 languages and sources form groups of their own; an empty table gives an empty
@@ -130,8 +132,8 @@ def rate_limits(measured: DataFrame, lang: str = "lang", source: str = "source",
         sketch = F.when(F.col("n") >= min_group, F.col(rate)).when(
             F.col("n_l") >= min_group, F.col(f"{rate}_l")).otherwise(F.lit(overall[rate]))
         low = F.kll_sketch_get_quantile_double(sketch, F.lit(0.25))
-        high = F.kll_sketch_get_quantile_double(sketch, F.lit(0.75))
-        return (high + F.greatest(SPREADS * (high - low), F.lit(RATES[rate]))).alias(f"max_{rate}")
+        spread = 2 * (F.kll_sketch_get_quantile_double(sketch, F.lit(0.5)) - low)
+        return (low + spread + F.greatest(SPREADS * spread, F.lit(RATES[rate]))).alias(f"max_{rate}")
 
     return levels.select("g_lang", "g_source", *[limit(r) for r in RATES])
 
