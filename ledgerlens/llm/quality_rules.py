@@ -2,11 +2,11 @@
 
 Every text gets a set of rates (symbols, capitals, repeated windows, ...). For
 each rate a quantile sketch is kept per language and source; the sketches are
-merged upward per language and over everything, so small groups borrow the
-quantiles of the level above. A text is rejected when a rate lies far outside
-the middle half of its group. The middle half is taken from the lower quartile
-and the median, which junk with high rates barely moves while it makes up less than
-half of a group. All work is done with Spark SQL functions.
+merged upward per language and over everything, and the smaller a group, the
+more it borrows from the quantiles of the level above. A text is rejected when a
+rate lies far outside the middle half of its group. The middle half is taken from
+the lower quartile and the median, which junk with high rates barely moves while
+it makes up less than half of a group. All work is done with Spark SQL functions.
 
 Defined results: a null text counts as empty and is rejected (too short); null
 languages and sources form groups of their own; an empty table gives an empty
@@ -36,7 +36,7 @@ RATES = {
     "same_word_rate": 0.20,
 }
 SPREADS = 4.0
-MIN_GROUP = 200
+BORROWED = 20  # texts that the level above counts for in a group's quantiles
 
 
 def _without(text: Column, chars: str) -> Column:
@@ -112,12 +112,12 @@ def measure_texts(docs: DataFrame, text: str = "text", carry: list[str] | None =
 
 
 def rate_limits(measured: DataFrame, lang: str = "lang", source: str = "source",
-                min_group: int = MIN_GROUP) -> DataFrame:
+                borrowed: int = BORROWED) -> DataFrame:
     """Upper limits of every rate per language and source, one row per group.
 
-    Sketches are built once per group and merged for the levels above; a group
-    with fewer than ``min_group`` texts takes its language's limits, and a
-    small language those of the whole table."""
+    Sketches are built once per group and merged for the levels above. A group
+    of n texts gives its own quantiles the weight n / (n + borrowed) and the rest
+    to its language's, which lean on those of the whole table in the same way."""
     groups = measured.groupBy(F.col(f"row.{lang}").alias("g_lang"),
                               F.col(f"row.{source}").alias("g_source")).agg(
         F.count("*").alias("n"),
@@ -125,14 +125,19 @@ def rate_limits(measured: DataFrame, lang: str = "lang", source: str = "source",
     # One row per group from here on: sketches are merged, not texts.
     langs = groups.groupBy(F.col("g_lang").alias("l_lang")).agg(
         F.sum("n").alias("n_l"), *[F.kll_merge_agg_double(r).alias(f"{r}_l") for r in RATES])
-    overall = groups.agg(*[F.kll_merge_agg_double(r).alias(r) for r in RATES]).first()
+    overall = groups.agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(r).alias(r) for r in RATES]).first()
     levels = groups.join(langs, F.col("g_lang").eqNullSafe(F.col("l_lang")))
 
+    def quantile(rate: str, rank: float) -> Column:
+        table_sketch = F.lit(overall[rate] if overall["n"] else None).cast("binary")
+        own, language, table = [F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for sketch in (
+            F.col(rate), F.col(f"{rate}_l"), table_sketch)]
+        above = (F.col("n_l") * language + borrowed * table) / (F.col("n_l") + borrowed)
+        return (F.col("n") * own + borrowed * above) / (F.col("n") + borrowed)
+
     def limit(rate: str) -> Column:
-        sketch = F.when(F.col("n") >= min_group, F.col(rate)).when(
-            F.col("n_l") >= min_group, F.col(f"{rate}_l")).otherwise(F.lit(overall[rate]))
-        low = F.kll_sketch_get_quantile_double(sketch, F.lit(0.25))
-        spread = 2 * (F.kll_sketch_get_quantile_double(sketch, F.lit(0.5)) - low)
+        low = quantile(rate, 0.25)
+        spread = 2 * (quantile(rate, 0.5) - low)
         return (low + spread + F.greatest(SPREADS * spread, F.lit(RATES[rate]))).alias(f"max_{rate}")
 
     return levels.select("g_lang", "g_source", *[limit(r) for r in RATES])
