@@ -1,8 +1,8 @@
 """Extract the main text of web pages by markup and by page differencing.
 
 A page is cut into blocks. Blocks in menus, headers, footers, sidebars, notices,
-adverts, forms and reader comments are dropped. Where the markup declares an
-article, its blocks are the text. Elsewhere the page is compared with the pages
+adverts, forms and reader comments are dropped. Elements end where HTML ends them,
+closing tag or not. Where the markup declares an article, its blocks are the text. Elsewhere the page is compared with the pages
 nearest to it by URL on the same host: lines that both have in the same order
 belong to the site's frame and are deleted.
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect_left
+from collections import defaultdict
 from urllib.parse import urlsplit
 
 import pandas as pd
@@ -34,7 +35,19 @@ figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol option
 summary table tbody td tfoot th thead title tr ul""".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SIDE = frozenset("nav header footer aside form button select dialog head menu".split())
-MAIN = frozenset(["article", "main"])
+# Start tags that end open elements whose closing tags may be left out.
+ENDS = dict.fromkeys("""address article aside blockquote details dialog div dl fieldset figcaption figure footer
+form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section summary table ul""".split(), ("p",)) | {
+    "li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"), "td": ("td", "th"), "th": ("td", "th"),
+    "tr": ("caption", "tr"), **dict.fromkeys(["tbody", "thead", "tfoot"], ("caption", "tbody", "thead", "tfoot", "tr"))}
+IN_HEAD = frozenset("base link meta title".split())
+# Open elements beyond which a tag ends nothing: "*" is any block but a paragraph.
+CELLS = ("table", "td", "th", "caption", "button")
+FENCES = dict.fromkeys(BLOCKS | SIDE, CELLS) | dict.fromkeys(
+    "caption tbody thead tfoot tr td th".split(), ("table",)) | {
+    "table": (), "button": (), "li": ("ul", "ol", "menu", *CELLS), "dt": ("dl", *CELLS), "dd": ("dl", *CELLS)}
+# Where text stands: outside articles, in one, in a left-out element.
+OPEN, ARTICLE, GONE = range(3)
 # Words of class, id and role values that mark what is not part of an article.
 SIDE_WORDS = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments
 complementary contentinfo cookie cookies consent disqus footer header masthead menu modal nav navbar
@@ -47,52 +60,79 @@ COPY_SHARE = 0.8
 def _is_side(tag: str, attributes: str) -> bool:
     if tag in SIDE:
         return True
-    return bool(attributes) and tag not in ("body", "html") and any(
+    return bool(attributes) and any(
         not SIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", value.lower())) for value in MARKS.findall(attributes))
 
 
+def _place_within(place: int, tag: str, attributes: str) -> int:
+    """Where the text of an element stands that opens at ``place``."""
+    if place == GONE or _is_side(tag, attributes):
+        return GONE
+    return ARTICLE if tag in ("article", "main") else place
+
+
 def page_blocks(page: str) -> tuple[list[str], list[str]]:
     """The blocks inside the declared article, and the open blocks outside it."""
-    article: list[str] = []
-    others: list[str] = []
+    blocks: dict[int, list[str]] = {OPEN: [], ARTICLE: []}
     parts: list[str] = []
-    side, depth, inside = "", 0, 0  # the element being left out, and how often it is open
+    held = place = OPEN  # where the text in parts stands, and where the page is
+    stack: list[tuple[str, int]] = []  # open elements, each with the place around it
+    opened: dict[str, list[int]] = defaultdict(list)  # their positions in the stack by tag
     at = 0
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            (article if inside else others).append(text)
+            blocks[held].append(text)
         parts.clear()
 
+    def end(tag: str) -> None:
+        """End the innermost open ``tag`` and all within it."""
+        nonlocal place
+        if not opened[tag] or any(opened[x] and opened[x][-1] > opened[tag][-1] for x in FENCES.get(tag, "*")):
+            return
+        for _ in range(len(stack) - opened[tag][-1]):
+            name, place = stack.pop()
+            opened[name].pop()
+            if name in FENCES and name != "p":
+                opened["*"].pop()
+
+    def add(text: str) -> None:
+        nonlocal held
+        if text and place != GONE:
+            if place != held:
+                close()
+                held = place
+            parts.append(text)
+
     for m in MARKUP.finditer(page):
-        if not side:
-            parts.append(page[at:m.start()])
+        add(page[at:m.start()])
         at = m.end()
         tag = (m[3] or "").lower()
         if not tag:
             continue
-        closing = bool(m[2])
-        if side:
-            if tag == side:
-                depth += -1 if closing else 1
-                if not depth:
-                    side = ""
-            continue
-        if tag in BLOCKS or tag in SIDE:
+        if opened["head"] and not m[2] and tag not in IN_HEAD:
+            end("head")
+        if place != GONE and (tag in BLOCKS or tag in SIDE):
             close()
         elif tag == "br":
-            parts.append(" ")
-        if closing:
-            inside -= tag in MAIN and inside > 0
-        elif tag not in EMPTY and _is_side(tag, m[4]):
-            side, depth = tag, 1
-        elif tag in MAIN:
-            inside += 1
-    if not side:
-        parts.append(page[at:])
+            add(" ")
+        if tag in ("html", "body"):
+            continue
+        if m[2]:
+            end(tag)
+            continue
+        for name in ENDS.get(tag, ()):
+            end(name)
+        if tag not in EMPTY:
+            opened[tag].append(len(stack))
+            if tag in FENCES and tag != "p":
+                opened["*"].append(len(stack))
+            stack.append((tag, place))
+            place = _place_within(place, tag, m[4])
+    add(page[at:])
     close()
-    return article, others
+    return blocks[ARTICLE], blocks[OPEN]
 
 
 def common_lines(a: list[str], b: list[str]) -> set[int]:

@@ -44,6 +44,18 @@ def test_text_of_articles_and_of_bare_pages(spark):
     assert page_text.extract_pages(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def article(page):
+    return page_text.page_blocks(page)[0]
+
+
+def test_left_out_elements_end_without_their_closing_tags():
+    assert article('<article><p class="ad">Buy <b>now<p>Text</p>More</article>') == ["Text", "More"]
+    assert article('<article><ul><li class="ad">Buy<ul><li>now</ul><li>One</ul>Two</article>') == ["One", "Two"]
+    assert article('<article><section><div class="ad">Buy</section>Text</article>') == ["Text"]
+    assert article('<article><table><tr><td class="ad">Buy<td>A<tr><td>B</table>C</article>') == ["A", "B", "C"]
+    assert page_text.page_blocks("<head><title>T</title><body>Text") == ([], ["Text"])
+
+
 def test_common_lines_are_a_longest_subsequence():
     a, b = list("abcabdxyab"), list("xabcdyaabb")
 
