@@ -1,8 +1,9 @@
 """Extract the main text of web pages by markup and by page differencing.
 
 A page is cut into blocks. Blocks in menus, headers, footers, sidebars, notices,
-adverts, forms and reader comments are dropped. Elements end where HTML ends them,
-closing tag or not. Where the markup declares an article, its blocks are the text. Elsewhere the page is compared with the pages
+adverts, forms and reader comments are dropped, but never the page's only article
+with them. Elements end where HTML ends them, closing tag or not. Where the markup
+declares an article, its blocks are the text. Elsewhere the page is compared with the pages
 nearest to it by URL on the same host: lines that both have in the same order
 belong to the site's frame and are deleted.
 
@@ -46,9 +47,10 @@ CELLS = ("table", "td", "th", "caption", "button")
 FENCES = dict.fromkeys(BLOCKS | SIDE, CELLS) | dict.fromkeys(
     "caption tbody thead tfoot tr td th".split(), ("table",)) | {
     "table": (), "button": (), "li": ("ul", "ol", "menu", *CELLS), "dt": ("dl", *CELLS), "dd": ("dl", *CELLS)}
-# Where text stands: outside articles, in one, in a left-out element.
-OPEN, ARTICLE, GONE = range(3)
-# Words of class, id and role values that mark what is not part of an article.
+# Where text stands: outside articles, in a main element, in an article, in an
+# article within a left-out element, in a left-out element, in one of an article.
+OPEN, MAIN, ARTICLE, SPARE, SIDE_PART, GONE = range(6)
+# Class, id and role names made up of these words mark what is not part of an article.
 SIDE_WORDS = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments
 complementary contentinfo cookie cookies consent disqus footer header masthead menu modal nav navbar
 navigation newsletter notice notices popup promo promoted related replies search share sharing sidebar
@@ -61,19 +63,29 @@ def _is_side(tag: str, attributes: str) -> bool:
     if tag in SIDE:
         return True
     return bool(attributes) and any(
-        not SIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", value.lower())) for value in MARKS.findall(attributes))
+        words and SIDE_WORDS.issuperset(words) for value in MARKS.findall(attributes)
+        for words in (re.findall("[a-z]+", name) for name in value.lower().strip("\"'").split()))
 
 
 def _place_within(place: int, tag: str, attributes: str) -> int:
     """Where the text of an element stands that opens at ``place``."""
-    if place == GONE or _is_side(tag, attributes):
+    if place == GONE:
         return GONE
-    return ARTICLE if tag in ("article", "main") else place
+    if place in (ARTICLE, SPARE):  # articles in an article are comments if marked so
+        return GONE if _is_side(tag, attributes) else place
+    if tag == "main":
+        return MAIN
+    if tag == "article":
+        return SPARE if place == SIDE_PART else ARTICLE
+    return SIDE_PART if place == SIDE_PART or _is_side(tag, attributes) else place
 
 
 def page_blocks(page: str) -> tuple[list[str], list[str]]:
-    """The blocks inside the declared article, and the open blocks outside it."""
-    blocks: dict[int, list[str]] = {OPEN: [], ARTICLE: []}
+    """The blocks inside the declared article, and the open blocks outside it.
+
+    Articles in left-out elements, such as teasers in a sidebar, count only on
+    pages that declare no other."""
+    blocks: dict[int, list[str]] = {OPEN: [], MAIN: [], SPARE: []}
     parts: list[str] = []
     held = place = OPEN  # where the text in parts stands, and where the page is
     stack: list[tuple[str, int]] = []  # open elements, each with the place around it
@@ -83,7 +95,7 @@ def page_blocks(page: str) -> tuple[list[str], list[str]]:
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks[held].append(text)
+            blocks[MAIN if held == ARTICLE else held].append(text)
         parts.clear()
 
     def end(tag: str) -> None:
@@ -99,7 +111,7 @@ def page_blocks(page: str) -> tuple[list[str], list[str]]:
 
     def add(text: str) -> None:
         nonlocal held
-        if text and place != GONE:
+        if text and place < SIDE_PART:
             if place != held:
                 close()
                 held = place
@@ -113,7 +125,7 @@ def page_blocks(page: str) -> tuple[list[str], list[str]]:
             continue
         if opened["head"] and not m[2] and tag not in IN_HEAD:
             end("head")
-        if place != GONE and (tag in BLOCKS or tag in SIDE):
+        if place < SIDE_PART and (tag in BLOCKS or tag in SIDE):
             close()
         elif tag == "br":
             add(" ")
@@ -132,7 +144,7 @@ def page_blocks(page: str) -> tuple[list[str], list[str]]:
             place = _place_within(place, tag, m[4])
     add(page[at:])
     close()
-    return blocks[ARTICLE], blocks[OPEN]
+    return blocks[MAIN] or blocks[SPARE], blocks[OPEN]
 
 
 def common_lines(a: list[str], b: list[str]) -> set[int]:

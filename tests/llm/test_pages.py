@@ -56,6 +56,17 @@ def test_left_out_elements_end_without_their_closing_tags():
     assert page_text.page_blocks("<head><title>T</title><body>Text") == ([], ["Text"])
 
 
+def test_articles_stay_whatever_the_names_on_and_around_them():
+    assert article('<article class="post category-social"><p>Text</article>') == ["Text"]
+    assert article('<article class="social">Text</article>') == ["Text"]
+    assert article('<div class="content has-sidebar"><article>Text</article></div>') == ["Text"]
+    assert article('<form><div class="sidebar">Menu<article>Text</article></div></form>') == ["Text"]
+    assert article('<form>Search<main>Text</main></form>') == ["Text"]
+    # Teasers beside an article and comments in it are not its text.
+    assert article('<aside><article>Teaser</article></aside><article>Text<div class="cookie-banner">Agree</div>'
+                   '<article class="comment">Me too</article></article>') == ["Text"]
+
+
 def test_common_lines_are_a_longest_subsequence():
     a, b = list("abcabdxyab"), list("xabcdyaabb")
 
