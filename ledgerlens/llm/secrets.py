@@ -3,8 +3,8 @@
 Three kinds are reported wherever they stand: values assigned to a word such as
 ``password`` or ``token``, access identifiers and long hexadecimal strings.
 Account names, opaque strings and endpoints are weak evidence on their own.
-They are reported only when the parts they need lie close by in the same
-paragraph: a name needs a secret, an opaque string an identifier, and an
+They are reported only when the parts they need stand in the same paragraph,
+however far apart: a name needs a secret, an opaque string an identifier, and an
 endpoint both.
 
 Defined results: a null or empty text has no spans; repeated rows are scanned
@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left
+from collections import defaultdict
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,7 +27,6 @@ from ledgerlens.session import ship_library
 # Kinds in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "name", "opaque", "endpoint")
 BASE_KINDS = KINDS[:3]
-REACH = 200  # code points between parts that belong together
 
 ASSIGN = re.compile(
     r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -40,7 +40,7 @@ OPAQUE = re.compile(r"(?<![\w+/=-])(?=[\w+/-]*[0-9])(?=[\w+/-]*[A-Z])(?=[\w+/-]*
                     re.ASCII)
 ENDPOINT = re.compile(r"\b[a-z][a-z0-9+.-]*://[^\s\"'<>]+|\b[a-z0-9-]+(?:\.[a-z0-9-]+)+:\d{2,5}\b",
                       re.ASCII)
-# What a weak part needs nearby: one kind out of every group.
+# What a weak part needs in its paragraph: one kind out of every group.
 IDENTIFIERS, SECRETS = {"access", "name"}, {"assign", "hex", "opaque"}
 NEEDS = {"name": [{"assign", "hex"}], "opaque": [IDENTIFIERS], "endpoint": [IDENTIFIERS, SECRETS]}
 
@@ -57,25 +57,19 @@ def base_spans(text: str) -> list[Span]:
 
 
 def linked_spans(text: str, base: list[Span]) -> list[Span]:
-    """Weak parts whose complementary parts start within REACH code points of
-    them, with no empty line between. Looking up sorted starts keeps this in
-    proportion to the number of parts."""
+    """Weak parts whose complementary parts stand in the same paragraph, that is
+    with no empty line between. No part spans an empty line itself."""
     weak = [(m.start(), KINDS.index(kind), m.end())
             for kind, pattern in (("name", NAME), ("opaque", OPAQUE), ("endpoint", ENDPOINT))
             for m in pattern.finditer(text)]
     if not weak:
         return []
-    starts = {kind: sorted(s for s, k, _ in base + weak if KINDS[k] == kind) for kind in KINDS}
-
-    def near(start: int, end: int, kind: str) -> bool:
-        low = max(start - REACH, text.rfind("\n\n", 0, start) + 1)
-        gap = text.find("\n\n", end)
-        high = min(end + REACH, gap if gap >= 0 else len(text))
-        at = bisect_left(starts[kind], low)
-        return at < len(starts[kind]) and starts[kind][at] < high
-
+    breaks = [m.start() for m in re.finditer("\n\n", text)]
+    present: dict[int, set[str]] = defaultdict(set)  # kinds by paragraph
+    for start, k, _ in base + weak:
+        present[bisect_left(breaks, start)].add(KINDS[k])
     return [(s, k, e) for s, k, e in weak
-            if all(any(near(s, e, kind) for kind in group) for group in NEEDS[KINDS[k]])]
+            if all(group & present[bisect_left(breaks, s)] for group in NEEDS[KINDS[k]])]
 
 
 def _joined(spans: list[Span]) -> str:
