@@ -1,5 +1,5 @@
-"""Jobs over the corpus tables ``documents``, ``labels`` and ``pages`` of a
-data folder. Each takes (spark, data_dir) and returns one row per input row."""
+"""Jobs over the corpus tables ``documents``, ``labels``, ``pages`` and
+``embeddings`` of a data folder. Each takes (spark, data_dir)."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (byte_pairs, fingerprints, mixing, page_text, quality_model, quality_rules, repeats,
-                            secrets, simhash, web_archive)
+                            secrets, simhash, vector_codes, vector_search, web_archive)
 from ledgerlens.session import table_path
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -79,3 +79,14 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every web page as read back from newly written web archives."""
     return web_archive.archive_pages(spark, spark.read.parquet(table_path(data_dir, "pages"))).drop("url")
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors to every fiftieth embedding."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return vector_search.nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % 50 == 0))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte code and quantisation error of every embedding."""
+    return vector_codes.compress_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
