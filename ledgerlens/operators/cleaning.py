@@ -68,6 +68,19 @@ def filter_standard(df: DataFrame, codes=STANDARD_CODES) -> DataFrame:
     return apply_rules(df, all_rules(df, codes))
 
 
+def filter_by_header(df: DataFrame, absent: str, codes=STANDARD_CODES) -> DataFrame:
+    """The standard filters for rows of files with differing columns. The array
+    column ``absent`` names the columns a row's file lacks (null: none); a code
+    filter without its column is skipped for the row, and so is the validity
+    filter when either amount is lacking."""
+    def lacks(*columns: str) -> Column:
+        return F.coalesce(F.arrays_overlap(absent, F.lit(list(columns))), F.lit(False))
+
+    rules = [(name, lacks(name) | rule) for name, rule in code_rules(df, codes)]
+    rules += [(name, lacks("at", "niadj") | rule) for name, rule in validity_rule(df)]
+    return apply_rules(df, rules)
+
+
 def latest_per_key(df: DataFrame, key=KEY, date_col: str = "datadate",
                    tiebreak=ARRIVAL_ORDER) -> DataFrame:
     """One row per key (NULL keys equal): the latest ``date_col`` with a NULL
@@ -106,7 +119,16 @@ def clean(raw: DataFrame, codes=STANDARD_CODES, keep: list[str] | None = None) -
     ``keep`` limits the carried columns (beyond the key and the ordering
     columns) so that a caller needing a few items reads only those.
     """
-    filtered = filter_standard(raw, codes)
+    return _one_per_firm_year(raw, filter_standard(raw, codes), keep)
+
+
+def clean_merged(raw: DataFrame, absent: str) -> DataFrame:
+    """The clean panel of filings from files with differing columns, filtered as in
+    ``filter_by_header``. Among rows of equal date a null ``loaded_at`` is earliest."""
+    return _one_per_firm_year(raw, filter_by_header(raw, absent).drop(absent), None)
+
+
+def _one_per_firm_year(raw: DataFrame, filtered: DataFrame, keep: list[str] | None) -> DataFrame:
     if keep is not None:
         carried = KEY + ["datadate"] + ARRIVAL_ORDER + [c for c in keep if c in raw.columns]
         filtered = filtered.select(*[c for c in raw.columns if c in set(carried)])

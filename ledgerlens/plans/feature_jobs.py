@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import panel as P
+from ledgerlens.operators import point_in_time as known
 from ledgerlens.operators import ratios as R
-from ledgerlens.plans.cleaning_jobs import CLEAN_PANEL_SQL, clean_panel
+from ledgerlens.plans.cleaning_jobs import CLEAN_PANEL_SQL, clean_panel, filings
 from ledgerlens.session import new_output_dir
 from ledgerlens.sources.filings import AMOUNT_COLUMNS, write_panel
 
@@ -44,6 +45,12 @@ def feature_table_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ft.schema).parquet(out).select(*ft.columns)
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled features as they could be known at the time, without later
+    revisions and late filings."""
+    return known.point_in_time_features(filings(spark, data_dir))
+
+
 def liquidity_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.ratio_table(clean_panel(spark, data_dir, keep=AMOUNT_COLUMNS), R.LIQUIDITY)
 

@@ -66,8 +66,10 @@ def _token(fields: Column, position: Column) -> Column:
     return F.when(~raw.isin(*NULL_TOKENS), raw)
 
 
-def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed rows, quarantined lines) from (source_file, line_no, line).
+def parse_export_lines(lines: DataFrame, absent: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(typed rows, quarantined lines) from (source_file, line_no, line). With
+    ``absent``, an array column of this name lists the filing columns that the
+    row's file doesn't have.
 
     Line 1 of a file is its header; blank lines and repeats of the header
     are skipped. A line whose field count differs from its header's, whose
@@ -85,7 +87,8 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "source_file", F.lower(F.trim(F.col("line"))).alias("header_line"),
         F.size(names).alias("n_fields"),
         *[F.array_position(names, F.lit(c)).cast("int").alias(f"_pos_{c}")
-          for c in FILING_COLUMNS])
+          for c in FILING_COLUMNS],
+        F.array_except(F.lit(FILING_COLUMNS), F.coalesce(names, F.array())).alias("_absent"))
     # One small header row per file: adaptive execution broadcasts them when
     # they turn out small and otherwise splits the lines of a dominant file.
     known = F.greatest(F.lit(0), *[F.col(f"_pos_{c}") for c in FILING_COLUMNS]) > 0
@@ -99,7 +102,7 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     fields = F.col("fields")
     # Tokens by header name first, then types: two small projections keep
     # the generated code of each under the JVM method size limit.
-    tokens = body.select("source_file", "line_no", "line",
+    tokens = body.select("source_file", "line_no", "line", "_absent",
                          F.when(F.col("no_header").isNotNull(), F.col("no_header"))
                          .when(fields.isNull(), F.lit("malformed quoting"))
                          .when(F.size(fields) != F.col("n_fields"), F.lit("field count"))
@@ -121,10 +124,11 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             failures.append(F.when(bad, F.lit(f"unparseable {c}")))
     reason = F.coalesce(F.col("shape"), *failures)
     # Written once, so that both outputs share one pass over the lines.
-    checked = materialize(tokens.select("source_file", "line_no", "line", reason.alias("reason"), *typed),
+    checked = materialize(tokens.select("source_file", "line_no", "line", "_absent", reason.alias("reason"), *typed),
                           "checked-lines")
     good = checked.filter(F.col("reason").isNull()).select(
-        *FILING_COLUMNS, "source_file", F.col("line_no").alias("source_line"))
+        *FILING_COLUMNS, "source_file", F.col("line_no").alias("source_line"),
+        *([F.col("_absent").alias(absent)] if absent else []))
     bad = checked.filter(F.col("reason").isNotNull()).select(
         "source_file", "line_no", "reason", "line")
     return good, bad

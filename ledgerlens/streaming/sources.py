@@ -10,9 +10,9 @@ from ledgerlens.sources.filings import LANDING_SCHEMA
 
 
 def stream_path(path: str) -> str:
-    """A landing folder is streamed as is; a single landing file is turned
-    into a one-file glob, which the file stream source accepts."""
-    if os.path.isdir(path) or any(ch in path for ch in "*?["):
+    """The stream source takes folders and patterns; as a pattern that matches
+    only itself, ``path`` may be a single file too, on any storage."""
+    if any(ch in path for ch in "*?["):
         return path
     folder, name = os.path.split(path.rstrip("/"))
     return os.path.join(folder, f"[{name[0]}]{name[1:]}")
