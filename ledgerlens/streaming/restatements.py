@@ -29,6 +29,8 @@ from ledgerlens.streaming.sources import read_filings_stream
 
 # A missing date counts as later than any other.
 NO_DATE = 2 ** 31 - 1
+# Spark reads a NaN in a pandas result as null.
+NAN = float("nan")
 ARRIVAL = ["loaded", "source_file", "source_line"]
 FILING = ["day", *ARRIVAL, "at", "niadj"]
 FILING_TYPES = "day int, loaded long, source_file string, source_line int, at double, niadj double"
@@ -58,16 +60,15 @@ def log_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     latest, found = state.getOption, []
     for rows in batches:
         found = rising([*found, *zip(*[rows[c].tolist() for c in FILING])])
-        firm_year = [None if pd.isna(v) else v for v in rows[KEY].astype(object).iloc[0]]
     log = []
     for filing in found:
         if latest is None or filing[:4] > tuple(latest[:4]):
-            before = (None, None, "new") if latest is None else (*latest[4:], "revised")
-            log.append((*firm_year, *filing, *before))
+            before = (NAN, NAN, "new") if latest is None else (*latest[4:], "revised")
+            log.append((*[None if pd.isna(k) else k for k in key], *filing, *before))
             latest = filing
     if log:
         state.update(latest)
-        yield pd.DataFrame(log, columns=[*KEY, *FILING, "at_before", "niadj_before", "change"])
+        yield pd.DataFrame(dict(zip([*KEY, *FILING, "at_before", "niadj_before", "change"], zip(*log))), copy=False)
 
 
 def changes(filings: DataFrame) -> DataFrame:
