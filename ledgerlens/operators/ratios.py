@@ -239,6 +239,13 @@ def ratio_table(panel: DataFrame, group: str | None = None, entity: str = ENTITY
     return wide.select(entity, period, *feature_columns(wide, feats))
 
 
+def with_features(panel: DataFrame, entity: str = ENTITY, period: str = PERIOD) -> DataFrame:
+    """``panel`` without its amounts and with all features, labelled or not."""
+    wide = with_previous(panel, entity, period)
+    ids = [c for c in panel.columns if c in ID_COLUMNS]
+    return wide.select(*ids, *feature_columns(wide))
+
+
 def build_features(panel: DataFrame, entity: str = ENTITY, period: str = PERIOD) -> DataFrame:
     """The labelled feature table: ids, ``target``, the catalogue features in
     group order, the other panel columns, then ``total_debt`` and ``fcf``.
