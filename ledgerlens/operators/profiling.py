@@ -118,6 +118,45 @@ def detailed_summary(df: DataFrame, cols: list[str], digits: int = 3,
         r(F.col("max")).alias("max"), r(skew).alias("skew"), r(kurt).alias("kurt"))
 
 
+# Bins of the drift report, and the least share that a bin counts with.
+DRIFT_BINS, LEAST_SHARE = 10, 0.0001
+
+
+def feature_drift(df: DataFrame, cols: list[str], baseline: list[int], later: list[int],
+                  period: str = "fyear") -> DataFrame:
+    """How far each column's distribution in every later period has moved from the
+    baseline periods: the population stability index over ten bins that hold equal
+    shares of the baseline's values, and one for missing values. It is null for a
+    column without baseline values.
+
+    The baseline's bounds and shares alone are carried over to the other periods, so
+    a period's figures don't depend on the rest."""
+    lf = long_form(df.filter(F.col(period).isin(baseline + later)), cols, ids=[period], name="feature")
+    base = F.col(period).isin(baseline)
+    steps = [k / DRIFT_BINS for k in range(1, DRIFT_BINS)]
+    bounds = exact_quantiles(lf.filter(base), ["feature"], "value", steps, interpolate=False).groupBy("feature").agg(
+        F.collect_list("quantile").alias("bounds"))
+    held = F.size(F.filter("bounds", lambda b: b < F.col("value")))
+    binned = lf.join(F.broadcast(bounds), "feature", "left").select(
+        "feature", F.when(~base, F.col(period)).alias(period),
+        F.when(F.col("value").isNull(), DRIFT_BINS).otherwise(F.coalesce(held, F.lit(0))).alias("bin"))
+    counted = binned.groupBy("feature", period).agg(
+        F.count("*").alias("n_rows"), F.array(*[F.count_if(F.col("bin") == k) for k in range(DRIFT_BINS + 1)]).alias("n"))
+    old = counted.filter(F.col(period).isNull()).select("feature", F.col("n").alias("b"), F.col("n_rows").alias("of"))
+    missing, rows = F.get("n", F.lit(DRIFT_BINS)), F.col("n_rows")
+    before = F.get("b", F.lit(DRIFT_BINS))
+
+    def moved(b: Column, c: Column) -> Column:
+        b, c = F.greatest(b / F.col("of"), F.lit(LEAST_SHARE)), F.greatest(c / rows, F.lit(LEAST_SHARE))
+        return (c - b) * F.log(c / b)
+
+    psi = F.aggregate(F.zip_with("b", "n", moved), F.lit(0.0), lambda a, x: a + x)
+    return counted.filter(F.col(period).isNotNull()).join(F.broadcast(old), "feature", "left").select(
+        "feature", period, "n_rows", (100.0 * missing / rows).alias("pct_missing"),
+        (100.0 * before / F.col("of")).alias("baseline_pct_missing"),
+        F.when(before < F.col("of"), psi).alias("psi"))
+
+
 def missing_share_ranking(df: DataFrame, threshold: float = 90.0) -> DataFrame:
     """Every column's NULL count and share, ranked by share descending."""
     flags = df.select(*[F.col(c).isNull().alias(c) for c in df.columns])

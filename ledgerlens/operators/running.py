@@ -59,72 +59,90 @@ def running_sums(levels: DataFrame, key: list[str], cols: list[str], descending:
     return out, offsets
 
 
-# Distinct values per group below which one task may hold a group's value
-# counts (a few tens of MB): the exact quantile is then one aggregation.
-IN_TASK_LEVELS = 1_000_000
-
-# Ranges per group when a group is too large for one task.
-QUANTILE_RANGES = 32
-
-
-def exact_quantiles(df: DataFrame, groups: list[str], value: str, qs: list[float],
-                    in_task_levels: int = IN_TASK_LEVELS,
-                    n_ranges: int = QUANTILE_RANGES) -> DataFrame:
+# The first narrowing step puts a range of this share of the values around each
+# quantile, later ones deal what is left into even ranges. At most so many distinct
+# values are put in order.
+NEAR = 0.002
+EVEN_RANGES = 32
+ORDERED_LEVELS = 100_000
+
+
+def _narrow(values: DataFrame, targets: DataFrame, groups: list[str], of: str | None, sets: DataFrame | None,
+            steps: list[float]) -> tuple[DataFrame, DataFrame]:
+    """One narrowing step. ``values`` (groups..., part, s, cnt) are dealt into ranges
+    within each part, split at about the quantiles ``steps``; what is kept are the
+    ranges that hold a target. ``targets`` (groups..., set, part, idx, ...) then count
+    from the start of their range."""
+    marks = values.groupBy(*groups, "part").agg(F.percentile_approx("s", steps, round(2 / NEAR)).alias("marks"))
+    marks = materialize(marks, "marks")
+    dealt = values.join(marks, [*groups, "part"]).withColumn(
+        "range", F.size(F.filter("marks", lambda x: x <= F.col("s")))).drop("marks")
+    counts = dealt.groupBy(*groups, *[of] * bool(of), "part", "range").agg(F.sum("cnt").alias("n"))
+    if of:
+        counts = counts.join(sets, of).groupBy(*groups, "set", "part", "range").agg(F.sum("n").alias("n"))
+    else:
+        counts = counts.withColumn("set", F.lit(""))
+    before = Window.partitionBy(*groups, "set", "part").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counts.withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    hit = (F.col("start") <= F.col("idx")) & (F.col("idx") < F.col("start") + F.col("n"))
+    held = materialize(targets.join(ranges, [*groups, "set", "part"]).filter(hit), "held").withColumn(
+        "idx", F.col("idx") - F.col("start"))
+    part = F.concat_ws(".", "part", F.col("range").cast("string"))
+    wanted = held.select(*groups, "part", "range").distinct()
+    kept = dealt.join(wanted, [*groups, "part", "range"], "left_semi").withColumn("part", part).drop("range")
+    return kept, held.withColumn("part", part).drop("range", "start", "n")
+
+
+def exact_quantiles(df: DataFrame, groups: list[str], value: str, qs: list[float], of: str | None = None,
+                    sets: DataFrame | None = None, interpolate: bool = True,
+                    ordered_levels: int = ORDERED_LEVELS) -> DataFrame:
     """(groups..., ``qi``, ``quantile``): for each group and q in ``qs``, the
     linear interpolation between order statistics at position q(n - 1) of
-    the group's n non-NULL values. Groups without values give no rows.
-
-    The number of distinct values of the largest group is estimated first
-    (a fixed-size sketch per group, one pass). Within ``in_task_levels``, with
-    a margin for the estimate, a group's value counts are aggregated in one
-    buffer. Above it, values are reduced to distinct levels, range totals
-    locate the range holding each wanted order statistic, and only the
-    levels of those ranges are ordered.
-    """
-    present = df.filter(F.col(value).isNotNull())
-    est = (present.groupBy(*groups).agg(F.approx_count_distinct(value, 0.02).alias("d"))
-           .agg(F.max("d")).first()[0] or 0)
-    if est * 1.1 <= in_task_levels:
-        p = F.percentile(value, [float(q) for q in qs])
-        per = present.groupBy(*groups).agg(p.alias("_q"))
-        return per.select(*groups, F.posexplode("_q").alias("qi", "quantile"))
-    levels = present.groupBy(*groups, F.col(value).alias("s")).agg(
-        F.count(F.lit(1)).alias("cnt"))
-    levels, key = with_group_key(levels, groups)
-    # The level table is read by several steps below: write it once.
-    ranged = ranged_levels(materialize(levels), key, n_ranges)
-    totals = ranged.groupBy(*key, "_r").agg(F.sum("cnt").alias("_t"))
-    prior = Window.partitionBy(*key).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy(*key)
-    ranges = totals.select(*key, "_r", "_t",
-                           F.coalesce(F.sum("_t").over(prior), F.lit(0)).alias("_o"),
-                           F.sum("_t").over(everything).alias("n"))
-    pos = F.col("q") * (F.col("n") - 1)
-    per_group = ranges.select(*key, "n").distinct()
-    targets = (per_group.select(*key, "n", F.posexplode(F.array(*[F.lit(float(q)) for q in qs]))
-                                .alias("qi", "q"))
-               .select(*key, "qi", pos.alias("pos"), "n")
-               .select(*key, "qi", (F.col("pos") - F.floor("pos")).alias("frac"),
-                       F.explode(F.array(
-                           F.struct(F.lit(0).alias("hi"), F.floor("pos").alias("idx")),
-                           F.struct(F.lit(1).alias("hi"),
-                                    F.least(F.floor("pos") + 1, F.col("n") - 1).alias("idx"))))
-                       .alias("t"))
-               .select(*key, "qi", "frac", "t.hi", "t.idx"))
-    in_range = (targets.join(ranges.select(*key, "_r", "_o", "_t"), key)
-                .filter((F.col("_o") <= F.col("idx")) & (F.col("idx") < F.col("_o") + F.col("_t")))
-                .select(*key, "_r", "_o", "qi", "frac", "hi", "idx"))
-    # Order only the levels of ranges that hold a target.
-    wanted = in_range.select(*key, "_r").distinct()
-    chosen = ranged.join(wanted, [*key, "_r"], "left_semi")
-    within = Window.partitionBy(*key, "_r").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    local = chosen.select(*key, "_r", "s", "cnt",
-                          F.coalesce(F.sum("cnt").over(within), F.lit(0)).alias("_w"))
-    hits = (local.join(in_range, [*key, "_r"])
-            .filter((F.col("_o") + F.col("_w") <= F.col("idx"))
-                    & (F.col("idx") < F.col("_o") + F.col("_w") + F.col("cnt")))
-            .select(*key, "qi", "frac", "hi", "s"))
-    pair = hits.groupBy(*key, "qi").agg(
+    the group's n non-NULL values or, without ``interpolate``, the value at place
+    ceil(q n), counted from 1. Groups without values give no rows.
+
+    With ``sets`` (``of``, set), rows whose column ``of`` belongs to a set count in
+    it, and there is a quantile per group and set. Sets may overlap: rows are counted
+    once by ``of``, and only the counts are added up per set.
+
+    The order statistics are found by narrowing: values are counted in ranges, and
+    only the range that holds a wanted position is looked at further, until so few
+    distinct values are left that they can be put in order. Every step reads what the
+    last one kept."""
+    keep = [of] if of else []
+    values = df.filter(F.col(value).isNotNull()).select(
+        *groups, *keep, F.lit("").alias("part"), F.col(value).alias("s"), F.lit(1).alias("cnt"))
+    sizes = values.groupBy(*groups, *keep).agg(F.count("*").alias("n"))
+    if of:
+        sizes = sizes.join(sets, of).groupBy(*groups, "set").agg(F.sum("n").alias("n"))
+    else:
+        sizes = sizes.withColumn("set", F.lit(""))
+    # In decimals, as 0.3 * 10 must not exceed 3.
+    place = F.ceil(F.col("q").cast("decimal(18,12)") * F.col("n")) - 1
+    at = F.col("q") * (F.col("n") - 1) if interpolate else F.greatest(place, F.lit(0)).cast("double")
+    ends = F.array(F.struct(F.lit(0).alias("hi"), F.floor("at").alias("idx")),
+                   F.struct(F.lit(1).alias("hi"), F.least(F.floor("at") + 1, F.col("n") - 1).alias("idx")))
+    targets = sizes.select("*", F.posexplode(F.array(*[F.lit(float(q)) for q in qs])).alias("qi", "q")).withColumn(
+        "at", at).select(*groups, "set", F.lit("").alias("part"), "qi", (F.col("at") - F.floor("at")).alias("frac"),
+                         F.explode(ends).alias("end")).select("*", "end.*").drop("end")
+    steps = sorted({min(max(q + side, 0.0), 1.0) for q in qs for side in (-NEAR, NEAR)})
+    while True:
+        values, targets = _narrow(values, targets, groups, of, sets, steps)
+        steps = [i / EVEN_RANGES for i in range(1, EVEN_RANGES)]
+        # Equal values are one level from here on, however many they are.
+        values = materialize(values.groupBy(*groups, *keep, "part", "s").agg(F.sum("cnt").alias("cnt")), "levels")
+        largest = values.groupBy(*groups, "part").count().agg(F.max("count")).first()[0]
+        if (largest or 0) <= ordered_levels:
+            break
+    if of:
+        values = values.join(sets, of).groupBy(*groups, "set", "part", "s").agg(F.sum("cnt").alias("cnt"))
+    else:
+        values = values.withColumn("set", F.lit(""))
+    before = Window.partitionBy(*groups, "set", "part").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    levels = values.withColumn("start", F.coalesce(F.sum("cnt").over(before), F.lit(0)))
+    hits = targets.join(levels, [*groups, "set", "part"]).filter(
+        (F.col("start") <= F.col("idx")) & (F.col("idx") < F.col("start") + F.col("cnt")))
+    pair = hits.groupBy(*groups, "set", "qi").agg(
         F.max(F.when(F.col("hi") == 0, F.col("s"))).alias("lo_v"),
         F.max(F.when(F.col("hi") == 1, F.col("s"))).alias("hi_v"),
         F.first("frac").alias("frac"))
@@ -136,4 +154,4 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, qs: list[float
     q = (F.when((frac == 0) | (lo == hi), lo)
          .when(finite, lo + frac * (hi - lo))
          .otherwise((1 - frac) * lo + frac * hi))
-    return pair.select(*groups, "qi", q.alias("quantile"))
+    return pair.select(*groups, *["set"] * bool(of), "qi", q.alias("quantile"))

@@ -44,16 +44,18 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return sp.class_weights(*counts_and_plan(spark, data_dir))
 
 
-def training_rows(ft: DataFrame, plan: sp.SplitPlan, roles=("train",)) -> DataFrame:
+def split_rows(ft: DataFrame, plan: sp.SplitPlan) -> DataFrame:
     """Feature rows tagged with every split (and role) that uses their year."""
-    st = sp.split_table(ft.sparkSession, plan).filter(F.col("role").isin(*roles))
-    return ft.join(F.broadcast(st), "fyear", "inner")
+    return ft.join(F.broadcast(sp.split_table(ft.sparkSession, plan)), "fyear", "inner")
+
+
+def training_years(spark: SparkSession, plan: sp.SplitPlan) -> DataFrame:
+    return sp.split_table(spark, plan).filter(F.col("role") == "train").select("fyear", "split")
 
 
 def _preprocessing_stats(spark: SparkSession, data_dir: str, approx: bool) -> DataFrame:
     ft = materialize(build_features(spark, data_dir, FEATURE_NAMES))
-    tr = training_rows(ft, split_plan(ft))
-    return pp.fit_stats(tr, FEATURE_NAMES, approx=approx)
+    return pp.fit_stats(ft, FEATURE_NAMES, training_years(spark, split_plan(ft)), approx=approx)
 
 
 def preprocessing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +71,8 @@ def preprocessed_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     all years) with its own fitted preprocessing applied."""
     ft = materialize(build_features(spark, data_dir, FEATURE_NAMES))
     plan = split_plan(ft)
-    stats = pp.fit_stats(training_rows(ft, plan), FEATURE_NAMES)
-    covered = training_rows(ft, plan, roles=("train", "val", "test"))
+    stats = pp.fit_stats(ft, FEATURE_NAMES, training_years(spark, plan))
+    covered = split_rows(ft, plan)
     out = pp.apply_stats(covered, stats, FEATURE_NAMES, scale=True)
     return out.select("split", "gvkey", "fyear", F.col("target").alias("label"), "x", "missing")
 

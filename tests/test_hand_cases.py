@@ -70,16 +70,17 @@ def test_labels_and_dynamics(raw):
 
 
 def test_preprocessing_statistics(spark):
-    rows = [("s", v) for v in [1.0, 2.0, 3.0, 4.0, 100.0, None]]
-    df = spark.createDataFrame(rows, "split string, v double")
-    empty = spark.createDataFrame([("s", None)] * 3, "split string, v double")
-    st = preprocessing.fit_stats(df, ["v"]).first()
+    rows = [("s", 2014 + i % 2, v) for i, v in enumerate([1.0, 2.0, 3.0, 4.0, 100.0, None])]
+    df = spark.createDataFrame(rows, "split string, fyear int, v double")
+    empty = spark.createDataFrame([("s", 2014, None)] * 3, "split string, fyear int, v double")
+    years = spark.createDataFrame([("s", 2014), ("s", 2015), ("later", 2016)], "split string, fyear int")
+    st = preprocessing.fit_stats(df, ["v"], years).first()
     assert st.lower == pytest.approx(1.04) and st.upper == pytest.approx(96.16)
     assert st.mean == pytest.approx(21.24)
     assert st.scale_std == pytest.approx(34.208038, rel=1e-6)
-    e = preprocessing.fit_stats(empty, ["v"]).first()
+    e = preprocessing.fit_stats(empty, ["v"], years).first()
     assert (e.lower, e.upper, e.mean, e.scale_mean, e.scale_std) == (None, None, 0.0, 0.0, 1.0)
-    out = preprocessing.apply_stats(df, preprocessing.fit_stats(df, ["v"]), ["v"]).collect()
+    out = preprocessing.apply_stats(df, preprocessing.fit_stats(df, ["v"], years), ["v"]).collect()
     imputed = [r for r in out if r["missing"][0] == 1]
     assert len(imputed) == 1 and imputed[0]["x"][0] == pytest.approx(0.0, abs=1e-12)
     top = [r for r in out if r.v == 100.0][0]

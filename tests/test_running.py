@@ -21,8 +21,8 @@ def _order_statistic(v, q):
     return lo + frac * (hi - lo)
 
 
-@pytest.mark.parametrize("in_task", [0, 10**6], ids=["ranges", "in-task"])
-def test_exact_quantiles_match_numpy(spark, in_task):
+@pytest.mark.parametrize("ordered", [40, 10**6], ids=["many steps", "one step"])
+def test_exact_quantiles_match_numpy(spark, ordered):
     rng = np.random.RandomState(5)
     rows = []
     groups = {
@@ -38,7 +38,7 @@ def test_exact_quantiles_match_numpy(spark, in_task):
     rows += [("wide", None), ("nothing", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     got = {(r.g, r.qi): r.quantile
-           for r in exact_quantiles(df, ["g"], "v", QS, in_task_levels=in_task).collect()}
+           for r in exact_quantiles(df, ["g"], "v", QS, ordered_levels=ordered).collect()}
     assert not any(k[0] == "nothing" for k in got)
     for g, vals in groups.items():
         for i, q in enumerate(QS):
@@ -50,9 +50,23 @@ def test_exact_quantiles_match_numpy(spark, in_task):
                 assert a == pytest.approx(exp, rel=1e-12, abs=1e-12), (g, q)
 
 
-@pytest.mark.parametrize("in_task", [0, 10**6], ids=["ranges", "in-task"])
-def test_exact_quantiles_without_groups(spark, in_task):
+@pytest.mark.parametrize("ordered", [40, 10**6], ids=["many steps", "one step"])
+def test_exact_quantiles_without_groups(spark, ordered):
     df = spark.createDataFrame([(float(v),) for v in [1, 2, 3, 4, 100]] + [(None,)], "v double")
     got = {r.qi: r.quantile for r in exact_quantiles(df, [], "v", [0.01, 0.99],
-                                                      in_task_levels=in_task).collect()}
+                                                      ordered_levels=ordered).collect()}
     assert got[0] == pytest.approx(1.04) and got[1] == pytest.approx(96.16)
+
+
+def test_exact_quantiles_of_overlapping_sets(spark):
+    rng = np.random.RandomState(6)
+    rows = [("a" if i % 3 else "b", 2014 + i % 5, float(v)) for i, v in enumerate(rng.normal(size=3000))]
+    df = spark.createDataFrame(rows, "g string, year int, v double")
+    years = {"early": [2014, 2015], "most": [2014, 2015, 2016, 2017], "late": [2018]}
+    sets = spark.createDataFrame([(y, s) for s, ys in years.items() for y in ys], "year int, set string")
+    got = {(r.g, r["set"], r.qi): r.quantile
+           for r in exact_quantiles(df, ["g"], "v", QS, of="year", sets=sets, ordered_levels=50).collect()}
+    assert len(got) == 2 * 3 * len(QS)
+    for (g, name, qi), found in got.items():
+        vals = np.sort([v for h, y, v in rows if h == g and y in years[name]])
+        assert found == pytest.approx(_order_statistic(vals, QS[qi]), rel=1e-12)
