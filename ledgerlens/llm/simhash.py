@@ -157,8 +157,9 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         "fp", "component", "first_id"), "linked")
     lowest = linked.groupBy("component").agg(F.min("first_id").alias("low"))
     named = linked.join(lowest, "component").select("fp", "low")
-    roots = values.join(named, "fp", "left").select(
-        "fp", F.coalesce("low", "first_id").alias("component_id"))
+    # Written, so that the join below can split a fingerprint that very many share.
+    roots = materialize(values.join(named, "fp", "left").select(
+        "fp", F.coalesce("low", "first_id").alias("component_id")), "roots")
     return prints.join(roots, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 

@@ -222,9 +222,10 @@ def archive_pages(spark: SparkSession, pages: DataFrame, page_id: str = "page_id
     payload = F.coalesce(F.col(page).cast("binary"), F.lit(b""))
     rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"),
                         payload.alias("payload"), F.sha1(payload).alias("digest"))
-    # One row per payload that occurs again; the rest needs no partner.
-    heads = rows.filter(F.length("payload") >= min_revisit_bytes).groupBy("digest").agg(
-        F.max("page_id").alias("head"), F.count("*").alias("n")).filter("n > 1").select("digest", "head")
+    # One row per payload that occurs again; the rest needs no partner. Written, so
+    # that the join can split a payload that very many pages share.
+    heads = materialize(rows.filter(F.length("payload") >= min_revisit_bytes).groupBy("digest").agg(
+        F.max("page_id").alias("head"), F.count("*").alias("n")).filter("n > 1").select("digest", "head"), "heads")
     marked = rows.join(heads, "digest", "left").select("page_id", "url", "payload", F.when(
         ~F.col("page_id").eqNullSafe(F.col("head")), F.col("head")).alias("refers_to"))
     return read_packages(write_packages(marked, new_output_dir(spark, "web-archive")))
