@@ -35,7 +35,7 @@ from ledgerlens.llm.vectors import is_usable, matrix, vector_length
 from ledgerlens.session import materialize, ship_library
 
 NEIGHBOURS = 5
-RECALL = 0.95
+RECALL = 0.99
 # Rows that the centroids are fitted on and queries that the depth is set by.
 TRAINING_ROWS, TRIAL_QUERIES = 20_000, 256
 # Centroids per half: 8 and more, as a cell should hold about CELL_ROWS vectors.
