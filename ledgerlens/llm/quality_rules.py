@@ -25,9 +25,9 @@ GAP_CHARS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 
-# Rates judged against the group's quantiles, each with the least distance from
-# the group's upper quartile that counts as far outside. The distance keeps
-# groups whose rates are all equal from rejecting every tiny deviation.
+# Rates judged against the group's quantiles. A text is far outside at SPREADS
+# times the width of the middle half above it. Only where that half has no width,
+# such as where hardly any text has symbols, the distance given here takes its place.
 RATES = {
     "symbol_rate": 0.05,
     "capital_rate": 0.20,
@@ -35,7 +35,8 @@ RATES = {
     "line_repeat_rate": 0.50,
     "same_word_rate": 0.20,
 }
-SPREADS = 4.0
+SPREADS = 12.0
+NO_SPREAD = 0.002
 BORROWED = 20  # texts that the level above counts for in a group's quantiles
 
 
@@ -138,7 +139,8 @@ def rate_limits(measured: DataFrame, lang: str = "lang", source: str = "source",
     def limit(rate: str) -> Column:
         low = quantile(rate, 0.25)
         spread = 2 * (quantile(rate, 0.5) - low)
-        return (low + spread + F.greatest(SPREADS * spread, F.lit(RATES[rate]))).alias(f"max_{rate}")
+        distance = F.when(spread > NO_SPREAD, SPREADS * spread).otherwise(RATES[rate])
+        return (low + spread + F.when(low.isNotNull(), distance)).alias(f"max_{rate}")
 
     return levels.select("g_lang", "g_source", *[limit(r) for r in RATES])
 
