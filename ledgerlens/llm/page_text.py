@@ -2,14 +2,17 @@
 
 A page is cut into blocks. Blocks in menus, headers, footers, sidebars, notices,
 adverts, forms and reader comments are dropped, but never the page's only article
-with them. Elements end where HTML ends them, closing tag or not. Where the markup
-declares an article, its blocks are the text. Elsewhere the page is compared with the pages
-nearest to it by URL on the same host: lines that both have in the same order
-belong to the site's frame and are deleted.
+with them. Elements end where HTML ends them, closing tag or not. Every page is then
+compared with the two pages nearest to it by URL on the same host: lines that pages
+have in common in the same order belong to the site's frame and are deleted. Where
+the markup declares an article, it protects passages that pages copied from each
+other: there a line goes only if both neighbours have it and it is no paragraph,
+heading, quotation or table cell.
 
 Defined results: a null or empty page gives an empty text; a page without a
-neighbour on its host, or whose neighbours are copies of it, keeps all its open
-blocks; repeated rows are extracted each for itself.
+neighbour on its host, or whose neighbours are copies of it, keeps all its
+blocks; a null URL has no host and no neighbours; repeated rows are extracted each
+for itself; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -55,16 +58,25 @@ SIDE_WORDS = frozenset("""ad ads advert adverts advertisement banner breadcrumb
 complementary contentinfo cookie cookies consent disqus footer header masthead menu modal nav navbar
 navigation newsletter notice notices popup promo promoted related replies search share sharing sidebar
 social sponsored subscribe toolbar widget""".split())
+# Words that may stand beside them in such a name, as in "ad-slot".
+PART_WORDS = frozenset("""area bar block body box button buttons container frame group holder icons inner item
+items list panel section slot space unit wrap wrapper zone""".split())
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+# Elements that hold an article's own text.
+PROSE = ("p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "figcaption", "caption", "td", "th", "dt", "dd")
 COPY_SHARE = 0.8
 
 
-def _is_side(tag: str, attributes: str) -> bool:
-    if tag in SIDE:
+def _is_side(tag: str, attributes: str, in_article: bool = False) -> bool:
+    """Whether an element is left out. The header of an article holds its title."""
+    own = {"header"} if in_article else set()
+    if tag in SIDE - own:
         return True
-    return bool(attributes) and any(
-        words and SIDE_WORDS.issuperset(words) for value in MARKS.findall(attributes)
-        for words in (re.findall("[a-z]+", name) for name in value.lower().strip("\"'").split()))
+    if not attributes:
+        return False
+    names = [set(re.findall("[a-z]+", name)) - PART_WORDS for value in MARKS.findall(attributes)
+             for name in value.lower().strip("\"'").split()]
+    return any(words and words <= SIDE_WORDS - own for words in names)
 
 
 def _place_within(place: int, tag: str, attributes: str) -> int:
@@ -72,7 +84,7 @@ def _place_within(place: int, tag: str, attributes: str) -> int:
     if place == GONE:
         return GONE
     if place in (ARTICLE, SPARE):  # articles in an article are comments if marked so
-        return GONE if _is_side(tag, attributes) else place
+        return GONE if _is_side(tag, attributes, in_article=True) else place
     if tag == "main":
         return MAIN
     if tag == "article":
@@ -80,13 +92,16 @@ def _place_within(place: int, tag: str, attributes: str) -> int:
     return SIDE_PART if place == SIDE_PART or _is_side(tag, attributes) else place
 
 
-def page_blocks(page: str) -> tuple[list[str], list[str]]:
-    """The blocks inside the declared article, and the open blocks outside it.
+def page_blocks(page: str) -> tuple[bool, list[tuple[str, bool]]]:
+    """Whether the page declares an article, and the blocks of that or else its open
+    blocks, each with whether it stands in a paragraph or the like.
 
-    Articles in left-out elements, such as teasers in a sidebar, count only on
-    pages that declare no other."""
-    blocks: dict[int, list[str]] = {OPEN: [], MAIN: [], SPARE: []}
+    Text beside the articles of a main element counts only if there is more of it
+    than in them, since they are teasers then. Articles in left-out elements, such as
+    a sidebar, count only on pages that declare no other."""
+    blocks: list[tuple[int, str, bool]] = []  # place, text, in prose
     parts: list[str] = []
+    prose = False  # whether the text in parts stands in a paragraph or the like
     held = place = OPEN  # where the text in parts stands, and where the page is
     stack: list[tuple[str, int]] = []  # open elements, each with the place around it
     opened: dict[str, list[int]] = defaultdict(list)  # their positions in the stack by tag
@@ -95,7 +110,7 @@ def page_blocks(page: str) -> tuple[list[str], list[str]]:
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks[MAIN if held == ARTICLE else held].append(text)
+            blocks.append((held, text, prose))
         parts.clear()
 
     def end(tag: str) -> None:
@@ -110,11 +125,13 @@ def page_blocks(page: str) -> tuple[list[str], list[str]]:
                 opened["*"].pop()
 
     def add(text: str) -> None:
-        nonlocal held
+        nonlocal held, prose
         if text and place < SIDE_PART:
             if place != held:
                 close()
                 held = place
+            if not parts:
+                prose = any(opened[x] for x in PROSE)
             parts.append(text)
 
     for m in MARKUP.finditer(page):
@@ -144,18 +161,36 @@ def page_blocks(page: str) -> tuple[list[str], list[str]]:
             place = _place_within(place, tag, m[4])
     add(page[at:])
     close()
-    return blocks[MAIN] or blocks[SPARE], blocks[OPEN]
 
+    def at_places(*places: int) -> list[tuple[str, bool]]:
+        return [(text, in_prose) for at, text, in_prose in blocks if at in places]
 
-def common_lines(a: list[str], b: list[str]) -> set[int]:
+    def size(found: list[tuple[str, bool]]) -> int:
+        return sum(len(text) for text, _ in found)
+
+    inside, beside = at_places(ARTICLE), at_places(MAIN)
+    if size(beside) > size(inside):
+        inside = at_places(ARTICLE, MAIN)
+    inside = inside or at_places(SPARE)
+    return bool(inside), inside or at_places(OPEN)
+
+
+def common_lines(a: list, b: list) -> set[int]:
     """Positions in ``a`` of a longest common subsequence of ``a`` and ``b``."""
-    places: dict[str, list[int]] = {}
-    for j, line in enumerate(b):
-        places.setdefault(line, []).append(j)
+    start, end = 0, min(len(a), len(b))
+    while start < end and a[start] == b[start]:
+        start += 1
+    tail = 0
+    while tail < end - start and a[-1 - tail] == b[-1 - tail]:
+        tail += 1
+    found = {*range(start), *range(len(a) - tail, len(a))}
+    places: dict = {}
+    for j in range(start, len(b) - tail):
+        places.setdefault(b[j], []).append(j)
     ends: list[int] = []            # smallest last position in b per length
     chains: list[tuple | None] = []  # (position in a, shorter chain)
-    for i, line in enumerate(a):
-        for j in reversed(places.get(line, ())):
+    for i in range(start, len(a) - tail):
+        for j in reversed(places.get(a[i], ())):
             k = bisect_left(ends, j)
             chain = (i, chains[k - 1] if k else None)
             if k == len(ends):
@@ -163,21 +198,23 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
                 chains.append(chain)
             else:
                 ends[k], chains[k] = j, chain
-    found, chain = set(), chains[-1] if chains else None
+    chain = chains[-1] if chains else None
     while chain:
         found.add(chain[0])
         chain = chain[1]
     return found
 
 
-def without_frame(lines: list[str], neighbours: list[list[str]]) -> list[str]:
-    """``lines`` without those shared with the first neighbour that is not a
-    copy of the page."""
-    for other in neighbours:
-        shared = common_lines(lines, other)
-        if len(shared) < COPY_SHARE * len(lines):
-            return [x for i, x in enumerate(lines) if i not in shared]
-    return lines
+def frame_lines(lines: list, prose: list[bool], neighbours: list[list], declared: bool) -> set[int]:
+    """Positions of the lines that belong to the site's frame: those shared with the
+    first neighbour that is not a copy of the page or, in a ``declared`` article,
+    those outside ``prose`` shared with two such neighbours."""
+    if declared and (all(prose) or len(neighbours) < 2):
+        return set()
+    shared = [x for x in (common_lines(lines, other) for other in neighbours) if len(x) < COPY_SHARE * len(lines)]
+    if not declared:
+        return shared[0] if shared else set()
+    return {i for i in shared[0] & shared[1] if not prose[i]} if len(shared) > 1 else set()
 
 
 def _place(url: str | None) -> str:
@@ -193,38 +230,43 @@ def extract_pages(pages: DataFrame, page_id: str = "page_id", url: str = "url",
                   page: str = "html") -> DataFrame:
     """Per row of ``pages``: page_id, url, text and n_chars.
 
-    Pages are read once; only their blocks are dealt out by URL. A host's
-    pages may span many ranges, so no host needs to fit into one task."""
+    Pages are read once; only their blocks are dealt out by URL and id, so neither
+    the pages of a host nor those with one URL need to fit into one task.
+    Neighbours are compared by hashes of their lines."""
     ship_library(pages.sparkSession)
 
-    @F.pandas_udf("place string, article string, others array<string>")
-    def parsed(urls: pd.Series, texts: pd.Series) -> pd.DataFrame:
-        rows = [(_place(u), *page_blocks(t or "")) for u, t in zip(urls, texts)]
-        return pd.DataFrame([(p, "\n".join(a), [] if a else o) for p, a, o in rows],
-                            columns=["place", "article", "others"])
+    @F.pandas_udf("declared boolean, lines array<string>, prose array<boolean>")
+    def parsed(texts: pd.Series) -> pd.DataFrame:
+        rows = [page_blocks(t or "") for t in texts]
+        return pd.DataFrame([(declared, [x for x, _ in blocks], [x for _, x in blocks]) for declared, blocks in rows],
+                            columns=["declared", "lines", "prose"])
 
     @F.pandas_udf("string")
-    def reduced(places: pd.Series, others: pd.Series, next_place: pd.Series, next_lines: pd.Series,
-                last_place: pd.Series, last_lines: pd.Series) -> pd.Series:
-        def one(place, lines, *beside):
+    def reduced(places: pd.Series, declared: pd.Series, lines: pd.Series, prose: pd.Series, marks: pd.Series,
+                next_place: pd.Series, next_marks: pd.Series, last_place: pd.Series,
+                last_marks: pd.Series) -> pd.Series:
+        def one(place, article, lines, prose, marks, *beside):
             host = place.split(" ")[0]
-            near = [(len(_shared_start(place, p)), list(x)) for p, x in zip(beside[::2], beside[1::2])
-                    if p is not None and p.split(" ")[0] == host]
+            near = [(len(_shared_start(place, p)), x.tolist()) for p, x in zip(beside[::2], beside[1::2])
+                    if host and p is not None and p.split(" ")[0] == host]
             near.sort(key=lambda x: -x[0])
-            return "\n".join(without_frame(list(lines), [x for _, x in near]))
-        return pd.Series([one(*row) for row in zip(places, others, next_place, next_lines, last_place, last_lines)],
-                         dtype=object)
+            frame = frame_lines(marks.tolist(), prose, [x for _, x in near], article)
+            return "\n".join(x for i, x in enumerate(lines) if i not in frame)
+        return pd.Series([one(*row) for row in zip(places, declared, lines, prose, marks, next_place,
+                                                   next_marks, last_place, last_marks)], dtype=object)
 
     places = F.pandas_udf(lambda urls: urls.map(_place, na_action=None), "string")
-    ranges = key_ranges(pages.select(places(F.col(url)).alias("place")), "place")
-    blocks = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"),
-                          parsed(F.col(url), F.col(page)).alias("p")).select("page_id", "url", "p.*")
+    place = F.concat_ws(" ", places(F.col(url)), F.lpad(F.col(page_id).cast("string"), 20, "0"))
+    ranges = key_ranges(pages.select(place.alias("place")), "place")
+    blocks = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), place.alias("place"),
+                          parsed(F.col(page)).alias("p")).select("page_id", "url", "place", "p.*").withColumn(
+        "marks", F.transform("lines", lambda x: F.xxhash64(x)))
     beside = with_neighbours(
-        blocks, "place", "page_id", ranges, {"place": "next_place", "others": "next_lines"},
-        {"place": "last_place", "others": "last_lines"})
-    text = F.when(F.col("article") != "", F.col("article")).otherwise(reduced(
-        "place", "others", "next_place", F.coalesce("next_lines", F.array().cast("array<string>")),
-        "last_place", F.coalesce("last_lines", F.array().cast("array<string>"))))
+        blocks, "place", "page_id", ranges, {"place": "next_place", "marks": "next_marks"},
+        {"place": "last_place", "marks": "last_marks"})
+    none = F.array().cast("array<long>")
+    text = reduced("place", "declared", "lines", "prose", "marks", "next_place", F.coalesce("next_marks", none),
+                   "last_place", F.coalesce("last_marks", none))
     return beside.select("page_id", "url", text.alias("text")).withColumn(
         "n_chars", F.length("text").cast("long"))
 

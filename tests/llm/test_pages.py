@@ -45,7 +45,8 @@ def test_text_of_articles_and_of_bare_pages(spark):
 
 
 def article(page):
-    return page_text.page_blocks(page)[0]
+    declared, blocks = page_text.page_blocks(page)
+    return [text for text, _ in blocks] if declared else []
 
 
 def test_left_out_elements_end_without_their_closing_tags():
@@ -53,7 +54,7 @@ def test_left_out_elements_end_without_their_closing_tags():
     assert article('<article><ul><li class="ad">Buy<ul><li>now</ul><li>One</ul>Two</article>') == ["One", "Two"]
     assert article('<article><section><div class="ad">Buy</section>Text</article>') == ["Text"]
     assert article('<article><table><tr><td class="ad">Buy<td>A<tr><td>B</table>C</article>') == ["A", "B", "C"]
-    assert page_text.page_blocks("<head><title>T</title><body>Text") == ([], ["Text"])
+    assert page_text.page_blocks("<head><title>T</title><body>Text") == (False, [("Text", False)])
 
 
 def test_articles_stay_whatever_the_names_on_and_around_them():
@@ -67,6 +68,31 @@ def test_articles_stay_whatever_the_names_on_and_around_them():
                    '<article class="comment">Me too</article></article>') == ["Text"]
 
 
+def test_adverts_and_comments_go_and_titles_stay():
+    for name in ("ad-container", "ad-slot", "comments-area", "comment-list", "share-buttons"):
+        assert article(f'<article>Text<div class="{name}">Other</div></article>') == ["Text"]
+    assert article('<article><header><h1>Title</h1></header>Text<footer>Tags</footer></article>') == ["Title", "Text"]
+    assert article('<main>Go on reading<article>A longer text</article></main>') == ["A longer text"]
+    assert article('<main><p>A text much longer than its teaser<article>Teaser</article></main>') == [
+        "A text much longer than its teaser", "Teaser"]
+
+
+def test_lines_that_articles_share_with_both_neighbours_go(spark):
+    # Made-up pages of one site: a frame line in every article, a passage copied
+    # between two of them, and one URL that all pages of another host have.
+    def page(n, copied=""):
+        return (f"<article><h1>News</h1><div>Read more on our site</div><p>Report {n}</p><p>Detail {n}</p>"
+                f"<div>{copied}</div></article>")
+
+    rows = [(i, f"http://d.example/n/{i}", page(i, "A copied passage" if i in (3, 4) else ""), None) for i in range(1, 8)]
+    rows += [(i, "http://e.example/", page(i), None) for i in range(100, 140)]
+    text = {r["page_id"]: r["text"] for r in
+            page_text.extract_pages(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()}
+    assert text[3] == "News\nReport 3\nDetail 3\nA copied passage" and text[5] == "News\nReport 5\nDetail 5"
+    assert text[1] == "News\nRead more on our site\nReport 1\nDetail 1"  # the first page has one neighbour only
+    assert all(text[i] == f"News\nReport {i}\nDetail {i}" for i in range(101, 139))
+
+
 def test_common_lines_are_a_longest_subsequence():
     a, b = list("abcabdxyab"), list("xabcdyaabb")
 
