@@ -36,7 +36,8 @@ def text_vectors(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
         F.coalesce(F.col(text), F.lit("")), "\n")).alias("line"))
     words = F.transform(F.array_remove(F.split("line", GAP), ""), lambda w: F.xxhash64(w))
     hashed = lines.select(*keys, words.alias("words"), *[
-        F.xxhash64("line", F.lit(i)).bitwiseAND(F.lit(IDENTITY_MASK)).alias(f"i{i}")
+        # The lane comes first, so that lines that collide in one lane differ in the others.
+        F.xxhash64(F.lit(i), "line").bitwiseAND(F.lit(IDENTITY_MASK)).alias(f"i{i}")
         for i in range(IDENTITY_LANES)])
     # The last word is paired with null, so single words count too.
     pairs = hashed.select(*keys, *[f"i{i}" for i in range(IDENTITY_LANES)], F.posexplode_outer(F.zip_with(
