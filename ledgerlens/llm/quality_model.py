@@ -148,8 +148,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", do
         "text-features")
     marks = labels.select(F.col(doc_id).alias("label_id"), F.col(label).cast("double").alias("label")).filter(
         F.col("label").isNotNull() & ~held_out(F.col("label_id")))
-    sample = rows.join(marks, F.col("doc_id") == F.col("label_id")).orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(max_rows).select("label", *FEATURES).toPandas()
+    labelled = rows.join(marks, F.col("doc_id") == F.col("label_id")).withColumn("hash", F.xxhash64("doc_id"))
+    # A bound on the hash leaves little more than the sample to be sorted.
+    share = min(1.0, (1.1 * max_rows + 1000) / max(1, labelled.count()))
+    bound = min(int((share - 0.5) * 2 ** 64), 2 ** 63 - 1)
+    sample = labelled.filter(F.col("hash") <= bound).orderBy("hash", "doc_id").limit(max_rows).select(
+        "label", *FEATURES).toPandas()
     model = AdditiveModel().fit(sample[FEATURES].to_numpy(float), sample["label"].to_numpy(float))
 
     @F.pandas_udf("double")
