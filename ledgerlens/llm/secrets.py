@@ -5,7 +5,7 @@ Three kinds are reported wherever they stand: values assigned to a word such as
 Account names, opaque strings and endpoints are weak evidence on their own.
 They are reported only when the parts they need stand in the same paragraph,
 however far apart: a name needs a secret, an opaque string an identifier, and an
-endpoint both.
+endpoint both. A part never confirms itself: what it needs must stand outside it.
 
 Defined results: a null or empty text has no spans; repeated rows are scanned
 each for itself; an empty table gives an empty result.
@@ -16,7 +16,6 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left
-from collections import defaultdict
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -40,6 +39,7 @@ OPAQUE = re.compile(r"(?<![\w+/=-])(?=[\w+/-]*[0-9])(?=[\w+/-]*[A-Z])(?=[\w+/-]*
                     re.ASCII)
 ENDPOINT = re.compile(r"\b[a-z][a-z0-9+.-]*://[^\s\"'<>]+|\b[a-z0-9-]+(?:\.[a-z0-9-]+)+:\d{2,5}\b",
                       re.ASCII)
+BLANK_LINE = re.compile(r"\n[^\S\n]*\n")
 # What a weak part needs in its paragraph: one kind out of every group.
 IDENTIFIERS, SECRETS = {"access", "name"}, {"assign", "hex", "opaque"}
 NEEDS = {"name": [{"assign", "hex"}], "opaque": [IDENTIFIERS], "endpoint": [IDENTIFIERS, SECRETS]}
@@ -57,19 +57,27 @@ def base_spans(text: str) -> list[Span]:
 
 
 def linked_spans(text: str, base: list[Span]) -> list[Span]:
-    """Weak parts whose complementary parts stand in the same paragraph, that is
-    with no empty line between. No part spans an empty line itself."""
+    """Weak parts whose complementary parts stand beside them in the same paragraph,
+    that is with no blank line between. No part spans a blank line itself."""
     weak = [(m.start(), KINDS.index(kind), m.end())
             for kind, pattern in (("name", NAME), ("opaque", OPAQUE), ("endpoint", ENDPOINT))
             for m in pattern.finditer(text)]
     if not weak:
         return []
-    breaks = [m.start() for m in re.finditer("\n\n", text)]
-    present: dict[int, set[str]] = defaultdict(set)  # kinds by paragraph
-    for start, k, _ in base + weak:
-        present[bisect_left(breaks, start)].add(KINDS[k])
-    return [(s, k, e) for s, k, e in weak
-            if all(group & present[bisect_left(breaks, s)] for group in NEEDS[KINDS[k]])]
+    breaks = [m.start() for m in BLANK_LINE.finditer(text)]
+    # Where the first part of a kind ends in a paragraph, and where the last one starts.
+    first_end: dict[tuple[int, str], int] = {}
+    last_start: dict[tuple[int, str], int] = {}
+    for start, k, end in base + weak:
+        at = bisect_left(breaks, start), KINDS[k]
+        first_end[at] = min(end, first_end.get(at, end))
+        last_start[at] = max(start, last_start.get(at, start))
+
+    def beside(start: int, end: int, kinds: set[str]) -> bool:
+        places = [(bisect_left(breaks, start), kind) for kind in kinds]
+        return any(at in first_end and (first_end[at] <= start or last_start[at] >= end) for at in places)
+
+    return [(s, k, e) for s, k, e in weak if all(beside(s, e, kinds) for kinds in NEEDS[KINDS[k]])]
 
 
 def _joined(spans: list[Span]) -> str:
