@@ -23,22 +23,28 @@ CANDIDATES = [f for f in FEATURE_NAMES if f not in ("log_assets", "total_accrual
 REPORT_CANDIDATES = [f for f in FEATURE_NAMES if f != "total_accruals"]
 
 
+def _features(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """The named features with the size anchor and the label, written once for the
+    passes that follow."""
+    return materialize(build_features(spark, data_dir, list(dict.fromkeys([*columns, mz.SIZE]))))
+
+
 def _tested(ft: DataFrame, candidates=CANDIDATES) -> list[str]:
     return mz.features_with_nulls(ft, candidates)
 
 
 def missing_vs_observed_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    ft = materialize(build_features(spark, data_dir))
+    ft = _features(spark, data_dir, CANDIDATES)
     return mz.missing_vs_observed(ft, _tested(ft))
 
 
 def welch_missingness_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    ft = materialize(build_features(spark, data_dir))
+    ft = _features(spark, data_dir, CANDIDATES)
     return mz.welch_tests(ft, _tested(ft), [mz.SIZE, mz.LABEL])
 
 
 def mechanism_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    ft = materialize(build_features(spark, data_dir))
+    ft = _features(spark, data_dir, CANDIDATES)
     return mz.mechanism_screen(ft, _tested(ft))
 
 
@@ -53,25 +59,25 @@ def mechanism_screen_named(spark: SparkSession, data_dir: str,
     minimum-missing guard: each named feature gets a verdict whenever the
     Welch test is defined, and "n/a" only when it is not (for example a
     feature with no NULLs)."""
-    ft = materialize(build_features(spark, data_dir))
-    return mz.mechanism_screen(ft, list(features or NAMED_SCREEN_FEATURES), min_missing=0)
+    features = list(features or NAMED_SCREEN_FEATURES)
+    return mz.mechanism_screen(_features(spark, data_dir, features), features, min_missing=0)
 
 
 def missingness_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mz.missingness_patterns(build_features(spark, data_dir), PATTERN_COLUMNS)
+    return mz.missingness_patterns(build_features(spark, data_dir, PATTERN_COLUMNS), PATTERN_COLUMNS)
 
 
 def littles_mcar_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mz.littles_test(build_features(spark, data_dir), PATTERN_COLUMNS)
+    return mz.littles_test(_features(spark, data_dir, PATTERN_COLUMNS), PATTERN_COLUMNS)
 
 
 def missingness_logit(spark: SparkSession, data_dir: str) -> DataFrame:
-    ft = materialize(build_features(spark, data_dir))
+    ft = _features(spark, data_dir, CANDIDATES)
     return mz.missingness_logit(ft, _tested(ft))
 
 
 def missing_mechanism_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    ft = materialize(build_features(spark, data_dir))
+    ft = _features(spark, data_dir, REPORT_CANDIDATES)
     return mz.nested_mechanism_report(ft, _tested(ft, REPORT_CANDIDATES))
 
 
