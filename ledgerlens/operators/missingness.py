@@ -21,6 +21,8 @@ from ledgerlens.functions.distributions import chi2_sf, chi2_sf_udf, normal_two_
 from ledgerlens.session import ship_library, materialize
 
 SIZE, LABEL = "log_assets", "target"
+# Log-odds beyond which a probability is so near 0 or 1 that rounding hides its gradient.
+SATURATED = 30.0
 
 
 def missing_flags_long(df: DataFrame, features: list[str], anchors: list[str]) -> DataFrame:
@@ -161,7 +163,7 @@ def fit_logits(design: DataFrame, n_keys: int, predictors: list[str], max_iter:
         r = F.col("y") - mu
         # log-likelihood in a form stable for large |eta|
         ll = F.col("y") * eta - F.greatest(eta, F.lit(0.0)) - F.log1p(F.exp(-F.abs(eta)))
-        aggs = [F.sum(ll).alias("ll")]
+        aggs = [F.sum(ll).alias("ll"), F.max(F.abs(eta)).alias("reach")]
         aggs += [F.sum(r * xs[j]).alias(f"g{j}") for j in range(d)]
         aggs += [F.sum(w * xs[a] * xs[b]).alias(f"h{a}{b}") for a in range(d) for b in range(a, d)]
         sums = design.join(F.broadcast(bdf), "fi").groupBy("fi").agg(*aggs).collect()
@@ -184,6 +186,8 @@ def fit_logits(design: DataFrame, n_keys: int, predictors: list[str], max_iter:
             # coefficients keep growing, so only the step size counts.
             if np.all(np.abs(step) <= tol * (1.0 + np.abs(beta[i]))) and np.all(np.isfinite(beta[i])):
                 active[i] = False
+                if s["reach"] > SATURATED:  # separated rows whose gradient was rounded away
+                    continue
                 se = np.sqrt(np.maximum(np.diag(cov), 0.0))
                 result[i] = {"status": "ok", "beta": beta[i].copy(), "se": se, "ll": cur_ll}
                 continue
