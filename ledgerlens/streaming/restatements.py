@@ -1,7 +1,8 @@
 """Log every filing that creates or revises a firm-year of the clean panel.
 
-Filings arrive as a stream. Per firm-year the state holds one entry, the filing
-that counts as latest so far; a filing that comes after it in that order is logged
+Filings arrive as a stream. The state holds the filing that counts as latest so far
+of every firm-year, together for all years of a firm, as looking up a state costs far
+more than comparing a filing. A filing that comes after it in that order is logged
 with the values before and after, and takes its place. The log only grows: each
 batch adds files to it, and the checkpoint makes a restart go on where the last
 one ended, without losing or repeating an entry.
@@ -34,6 +35,8 @@ NAN = float("nan")
 ARRIVAL = ["loaded", "source_file", "source_line"]
 FILING = ["day", *ARRIVAL, "at", "niadj"]
 FILING_TYPES = "day int, loaded long, source_file string, source_line int, at double, niadj double"
+LATEST_TYPES = ("fyear array<int>, day array<int>, loaded array<long>, source_file array<string>, "
+                "source_line array<int>, at array<double>, niadj array<double>")
 LOGGED = f"gvkey string, fyear int, {FILING_TYPES}, at_before double, niadj_before double, change string"
 LOG_COLUMNS = ["source_file", "source_line", "loaded_at", "gvkey", "fyear", "change", "at_before", "at_after",
                "niadj_before", "niadj_after"]
@@ -57,18 +60,26 @@ def drop_outdated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def log_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    latest, found = state.getOption, []
+    """The entries of one firm. Its state holds a column per item of the latest
+    filings, one of each fiscal year."""
+    latest = {year: tuple(filing) for year, *filing in zip(*state.get)} if state.exists else {}
+    found: dict[int | None, list[tuple]] = {}
     for rows in batches:
-        found = rising([*found, *zip(*[rows[c].tolist() for c in FILING])])
+        for year, *filing in zip(*[rows[c].tolist() for c in ["fyear", *FILING]]):
+            found.setdefault(None if pd.isna(year) else int(year), []).append(tuple(filing))
+        found = {year: rising(filings) for year, filings in found.items()}
     log = []
-    for filing in found:
-        if latest is None or filing[:4] > tuple(latest[:4]):
-            before = (NAN, NAN, "new") if latest is None else (*latest[4:], "revised")
-            log.append((*[None if pd.isna(k) else k for k in key], *filing, *before))
-            latest = filing
+    for year, filings in found.items():
+        for filing in filings:
+            old = latest.get(year)
+            if old is None or filing[:4] > old[:4]:
+                before = (NAN, NAN, "new") if old is None else (*old[4:], "revised")
+                log.append((key[0], year, *filing, *before))
+                latest[year] = filing
     if log:
-        state.update(latest)
-        yield pd.DataFrame(dict(zip([*KEY, *FILING, "at_before", "niadj_before", "change"], zip(*log))), copy=False)
+        state.update(tuple(list(c) for c in zip(*[(year, *filing) for year, filing in latest.items()])))
+        entries = dict(zip([*KEY, *FILING, "at_before", "niadj_before", "change"], zip(*log)))
+        yield pd.DataFrame(entries | {"fyear": pd.array(entries["fyear"], "Int32")}, copy=False)
 
 
 def changes(filings: DataFrame) -> DataFrame:
@@ -77,8 +88,8 @@ def changes(filings: DataFrame) -> DataFrame:
     day = F.coalesce(F.unix_date(lenient_date("datadate")), F.lit(NO_DATE))
     rows = filter_standard(filings).select(
         *KEY, day.alias("day"), F.unix_micros("loaded_at").alias("loaded"), "source_file", "source_line", "at", "niadj")
-    logged = rows.mapInPandas(drop_outdated, rows.schema).groupBy(*KEY).applyInPandasWithState(
-        log_changes, LOGGED, FILING_TYPES, "append", GroupStateTimeout.NoTimeout)
+    logged = rows.mapInPandas(drop_outdated, rows.schema).groupBy("gvkey").applyInPandasWithState(
+        log_changes, LOGGED, LATEST_TYPES, "append", GroupStateTimeout.NoTimeout)
     return logged.select(
         "source_file", "source_line", F.timestamp_micros("loaded").alias("loaded_at"), *KEY, "change", "at_before",
         F.col("at").alias("at_after"), "niadj_before", F.col("niadj").alias("niadj_after"))

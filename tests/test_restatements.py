@@ -67,6 +67,15 @@ def test_any_batches_and_a_restart_give_the_same_log(spark, arrivals):
     assert sorted(log, key=key) == want and set(first) < set(log)
 
 
+def test_state_is_looked_up_once_per_firm(spark, arrivals):
+    out = tempfile.mkdtemp(prefix="log-")
+    query = start_restatement_log(spark, arrivals, f"{out}/log", f"{out}/checkpoint")
+    query.awaitTermination()
+    kept = sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["stateOperators"])
+    log = read_restatement_log(spark, f"{out}/log")
+    assert kept == log.select("gvkey").distinct().count() < log.select("gvkey", "fyear").distinct().count()
+
+
 def test_last_entries_are_the_clean_panel(spark, arrivals):
     log = stream(spark, arrivals, tempfile.mkdtemp(prefix="log-"))
     panel = cleaning.clean(read_filings(spark, f"{sf_dir('sf0.01')}/filings.parquet"))
